@@ -27,24 +27,29 @@ def direction_kind(c="direction"):
     return F.when(c == OUTGOING, F.lit("out")).when(c == INCOMING, F.lit("in"))
 
 
+def cleaned_call_columns() -> list:
+    """The cleaned call-log columns as expressions over the raw columns."""
+    dur = F.col("duration")
+    return [
+        F.col("task_id"),
+        F.col("channel"),
+        F.col("mobile"),
+        F.col("other_mobile"),
+        normalize_phone("other_mobile").alias("other_mobile_norm"),
+        direction_kind().alias("direction_kind"),
+        parse_call_time("call_time").alias("call_ts"),
+        F.when(dur.rlike(r"^[0-9]+\z"), dur.try_cast("int")).alias("duration_s"),
+        F.col("dt"),
+    ]
+
+
 def clean_calls(calls: DataFrame) -> DataFrame:
     """One cleaned row per call-log row; repeated rows stay repeated.
 
     Adds the normalized partner phone, the parsed call time, the call length in
     seconds (digits only) and the direction as 'out' / 'in' / null.
     """
-    dur = F.col("duration")
-    return calls.select(
-        "task_id",
-        "channel",
-        "mobile",
-        "other_mobile",
-        normalize_phone("other_mobile").alias("other_mobile_norm"),
-        direction_kind().alias("direction_kind"),
-        parse_call_time("call_time").alias("call_ts"),
-        F.when(dur.rlike(r"^[0-9]+\z"), dur.try_cast("int")).alias("duration_s"),
-        "dt",
-    )
+    return calls.select(*cleaned_call_columns())
 
 
 def phone_normalization(calls: DataFrame) -> DataFrame:
@@ -142,6 +147,7 @@ __all__ = [
     "book_phones",
     "call_time_normalization",
     "clean_calls",
+    "cleaned_call_columns",
     "consolidate",
     "consolidate_contact_slots",
     "direction_kind",
