@@ -14,7 +14,11 @@ DIGITS_PATTERN = r"^[0-9]+\z"
 # Largest epoch millisecond value that still lies in year 9999.
 MAX_EPOCH_MS = 253402300799999
 
-EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def epoch() -> Column:
+    """1970-01-01 00:00:00 as a ``timestamp_ntz`` literal."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def _col(c: Column | str) -> Column:
@@ -29,7 +33,7 @@ def parse_call_time(c: Column | str) -> Column:
         F.when(c.rlike(TEXT_TIME_PATTERN), c.try_cast("timestamp_ntz"))
         .when(
             c.rlike(DIGITS_PATTERN) & (ms <= F.lit(MAX_EPOCH_MS)),
-            F.timestamp_add("MILLISECOND", ms, EPOCH),
+            F.timestamp_add("MILLISECOND", ms, epoch()),
         )
         .otherwise(F.lit(None).cast("timestamp_ntz"))
     )
@@ -37,7 +41,7 @@ def parse_call_time(c: Column | str) -> Column:
 
 def epoch_millis(c: Column | str) -> Column:
     """Milliseconds since 1970-01-01 00:00:00 of a ``timestamp_ntz``."""
-    return F.timestamp_diff("MILLISECOND", EPOCH, _col(c))
+    return F.timestamp_diff("MILLISECOND", epoch(), _col(c))
 
 
 def format_seconds(c: Column | str) -> Column:
