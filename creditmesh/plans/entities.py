@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creditmesh.functions.codes import DEFAULT_AS_OF
 from creditmesh.operators import cleaning, entities
+from creditmesh.plans import sql_fragments as _q
 from creditmesh.plans.context import Inputs
 from creditmesh.sources.stages import replace_table
 from creditmesh.sources.tables import TableSet
@@ -112,3 +113,65 @@ def neighbour_repayments(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
 def neighbour_applications(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each application's neighbours joined to the neighbours' own applications."""
     return Inputs(spark, root, as_of).nb_apps
+
+
+# Reference SQL (DuckDB, raw tables as views) restating what each job returns.
+
+PHONE_NORMALIZATION_SQL = (
+    f"SELECT DISTINCT other_mobile AS raw, {_q.norm('other_mobile')} AS normalized FROM call_logs"
+    " WHERE other_mobile IS NOT NULL"
+)
+MOBILE_VALIDITY_SQL = (
+    f"SELECT phone, {_q.carrier('phone')} AS carrier, {_q.loose('phone')} AS loose, {_q.digits('phone')} AS digits"
+    f" FROM (SELECT DISTINCT {_q.norm('other_mobile')} AS phone FROM call_logs) WHERE phone IS NOT NULL"
+)
+CALL_LOG_HISTORY_SQL = f"""SELECT task_id, channel, mobile, other_mobile, {_q.norm('other_mobile')} AS other_mobile_norm,
+  CASE direction WHEN '012001001' THEN 'out' WHEN '012001002' THEN 'in' END AS direction_kind,
+  {_q.parse_time('call_time')} AS call_ts,
+  CASE WHEN regexp_full_match(duration, '[0-9]+') THEN try_cast(duration AS INTEGER) END AS duration_s, dt
+FROM call_logs WHERE dt <= {_q.AS_OF}"""
+ADDRESS_BOOK_TABLE_SQL = _q.with_(_q.BOOK) + "SELECT user_id, channel, phone FROM book"
+ALIAS_PHONES_SQL = _q.with_(_q.ALIAS_PAIRS) + (
+    "SELECT mobile, list_sort(list(alias)) AS aliases FROM alias_pairs GROUP BY mobile"
+)
+BORROWER_SNAPSHOT_SQL = (
+    "SELECT user_id, channel, mobile, reserve_mobile, phone_registered_ts, first_credit_ts, first_loan_ts,"
+    f" max_overdue FROM borrowers WHERE dt = {_q.AS_OF}"
+)
+BORROWER_PHONE_CHANGES_SQL = f"""SELECT o.user_id, o.channel, o.mobile AS old_mobile, n.mobile AS new_mobile
+FROM (SELECT user_id, channel, {_q.norm('mobile')} AS mobile FROM borrowers WHERE dt = {_q.AS_OF} - INTERVAL 1 DAY) o
+JOIN (SELECT user_id, channel, {_q.norm('mobile')} AS mobile FROM borrowers WHERE dt = {_q.AS_OF}) n
+  ON o.user_id = n.user_id AND o.channel = n.channel
+WHERE o.mobile IS DISTINCT FROM n.mobile"""
+LATEST_APPLICANTS_SQL = _q.with_(_q.APPS, _q.SNAP, """per_account AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id, channel ORDER BY apply_ts DESC, credit_id DESC) rn
+  FROM apps) WHERE rn = 1),
+with_phone AS (
+  SELECT s.mobile, p.user_id, p.channel, p.credit_id, p.task_id, p.apply_ts FROM per_account p
+  JOIN snap s ON p.user_id = s.user_id AND p.channel = s.channel WHERE s.mobile IS NOT NULL)""") + """
+SELECT mobile, user_id, channel, credit_id, task_id, apply_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY mobile ORDER BY apply_ts DESC, channel ASC, credit_id DESC) rn
+  FROM with_phone) WHERE rn = 1"""
+APPLICATION_EVENTS_SQL = _q.with_(_q.APPS, _q.SNAP, _q.EVENTS) + (
+    "SELECT credit_id, channel, user_id, task_id, apply_ts, approved, mobile FROM events"
+)
+LOAN_EVENTS_SQL = _q.with_(_q.SNAP) + (
+    "SELECT l.loan_id, l.user_id, l.channel, l.loan_ts, s.mobile FROM loans l"
+    " LEFT JOIN snap s ON l.user_id = s.user_id AND l.channel = s.channel"
+)
+REPAYMENT_EVENTS_SQL = _q.with_(_q.SNAP, _q.REPAYMENTS) + "SELECT * FROM repayments"
+APPLICATION_NEIGHBOURS_SQL = _q.with_(_q.APPS, _q.CALLS, _q.BOOK, _q.ALIAS_PAIRS, _q.NEIGHBOURS) + (
+    "SELECT credit_id, channel, phone FROM neighbours"
+)
+NEIGHBOUR_REPAYMENTS_SQL = _q.with_(
+    _q.APPS, _q.CALLS, _q.BOOK, _q.ALIAS_PAIRS, _q.NEIGHBOURS, _q.SNAP, _q.REPAYMENTS, _q.NB_REPAYMENTS
+) + "SELECT * FROM nb_repayments"
+NEIGHBOUR_APPLICATIONS_SQL = _q.with_(
+    _q.APPS, _q.CALLS, _q.BOOK, _q.ALIAS_PAIRS, _q.NEIGHBOURS, _q.SNAP, _q.EVENTS, _q.NB_APPS
+) + "SELECT * FROM nb_apps"
+CONSOLIDATE_CONTACT_SLOTS_SQL = "SELECT user_id, channel, " + ", ".join(
+    f"max_by(phone{i}, (CASE WHEN phone{i} IS NOT NULL AND trim(phone{i}) <> '' AND phone{i} <> 'NULL'"
+    f" THEN updated_ts END, phone{i})) FILTER (WHERE phone{i} IS NOT NULL AND trim(phone{i}) <> ''"
+    f" AND phone{i} <> 'NULL') AS phone{i}"
+    for i in range(1, 6)
+) + ", max(updated_ts) AS updated_ts FROM contact_slots GROUP BY user_id, channel"

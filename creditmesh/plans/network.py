@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from creditmesh.functions.codes import DEFAULT_AS_OF
 from creditmesh.operators import entities, network
+from creditmesh.plans import sql_fragments as _q
 from creditmesh.plans.context import Inputs
 from creditmesh.sources.stages import replace_table
 
@@ -214,3 +215,135 @@ def hub_phone_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, top: i
     best = per_phone.orderBy(F.desc("apps"), F.asc("phone")).limit(top)
     w = Window.orderBy(F.desc("apps"), F.asc("phone"))
     return best.select(F.row_number().over(w).alias("position"), "phone", "apps", "accounts")
+
+
+# Reference SQL (DuckDB, raw tables as views) restating what each job returns.
+_BASE = [_q.APPS, _q.CALLS, _q.BOOK, _q.ALIAS_PAIRS, _q.NEIGHBOURS, _q.SNAP]
+_KEYS = "keys AS (SELECT DISTINCT credit_id, channel, user_id, task_id, apply_ts FROM apps)"
+_OUT_IN_WINDOW = """out_calls AS (
+  SELECT k.credit_id, k.channel, k.apply_ts, c.phone, c.call_ts FROM keys k
+  JOIN calls c ON k.task_id = c.task_id AND k.channel = c.channel
+  WHERE c.direction = '012001001' AND c.call_ts IS NOT NULL
+    AND c.call_ts >= k.apply_ts - INTERVAL 180 DAY AND c.call_ts <= k.apply_ts)"""
+
+OUTGOING_MONTHLY_AVG_SQL = _q.with_(_q.APPS, _q.CALLS, _KEYS, _OUT_IN_WINDOW) + f"""
+SELECT k.credit_id, k.channel, {_q.ratio('coalesce(n, 0)', '6', 2)} AS outgoing_monthly_avg
+FROM keys k LEFT JOIN (SELECT credit_id, channel, count(*) AS n FROM out_calls GROUP BY ALL) o USING (credit_id, channel)"""
+
+STABLE_CONTACTS_SQL = _q.with_(_q.APPS, _q.CALLS, _KEYS, _OUT_IN_WINDOW) + """
+, per_phone AS (
+  SELECT credit_id, channel, phone,
+         count(DISTINCT greatest(1, ceil(epoch_us(apply_ts - call_ts) / (30 * 86400 * 1000000.0)))) AS periods
+  FROM out_calls WHERE phone IS NOT NULL GROUP BY ALL)
+SELECT k.credit_id, k.channel, coalesce(s.n, 0) AS stable_contacts FROM keys k
+LEFT JOIN (SELECT credit_id, channel, count(*) AS n FROM per_phone WHERE periods >= 3 GROUP BY ALL) s
+USING (credit_id, channel)"""
+
+DISTINCT_BOOK_CONTACTS_SQL = _q.with_(_q.APPS, _q.BOOK, _KEYS) + """
+SELECT k.credit_id, k.channel,
+  CASE WHEN EXISTS (SELECT 1 FROM call_logs c WHERE c.task_id = k.task_id AND c.channel = k.channel)
+       THEN coalesce((SELECT count(*) FROM book b WHERE b.user_id = k.user_id AND b.channel = k.channel), 0) END
+  AS book_contacts
+FROM keys k"""
+
+_NB_APPS_BASE = _BASE + [_q.EVENTS, _q.NB_APPS, _KEYS]
+NEIGHBOURS_APPLIED_7D_SQL = _q.with_(*_NB_APPS_BASE) + """
+SELECT k.credit_id, k.channel, count(DISTINCT n.nb_user_id) AS neighbours_applied_7d FROM keys k
+LEFT JOIN nb_apps n ON n.credit_id = k.credit_id AND n.channel = k.channel AND n.nb_channel = k.channel
+  AND n.nb_apply_ts >= k.apply_ts - INTERVAL 7 DAY AND n.nb_apply_ts <= k.apply_ts
+GROUP BY k.credit_id, k.channel"""
+
+NEIGHBOURS_FUNDED_30D_SQL = _q.with_(*_BASE, _KEYS) + """
+, loan_phones AS (SELECT l.user_id, l.channel, l.loan_ts, s.mobile FROM loans l
+  JOIN snap s ON l.user_id = s.user_id AND l.channel = s.channel WHERE s.mobile IS NOT NULL)
+SELECT k.credit_id, k.channel,
+  count(DISTINCT CASE WHEN lp.user_id IS NOT NULL THEN (lp.user_id, lp.channel) END) AS neighbours_funded_30d
+FROM keys k LEFT JOIN neighbours n ON n.credit_id = k.credit_id AND n.channel = k.channel
+LEFT JOIN loan_phones lp ON lp.mobile = n.phone AND lp.loan_ts >= k.apply_ts - INTERVAL 30 DAY
+  AND lp.loan_ts <= k.apply_ts
+GROUP BY k.credit_id, k.channel"""
+
+_NB_REPAY_BASE = _BASE + [_q.REPAYMENTS, _q.NB_REPAYMENTS, _KEYS]
+NEIGHBOUR_OVERDUE_RATE_SQL = _q.with_(*_NB_REPAY_BASE) + f"""
+, per_account AS (
+  SELECT r.credit_id, r.channel, r.nb_user_id, r.nb_channel, max(r.overdue_days) AS worst
+  FROM nb_repayments r JOIN keys k ON r.credit_id = k.credit_id AND r.channel = k.channel
+  WHERE r.created_ts IS NOT NULL AND r.created_ts <= k.apply_ts GROUP BY ALL),
+per_app AS (SELECT credit_id, channel, count(*) AS n, count(*) FILTER (WHERE worst > 7) AS bad FROM per_account GROUP BY ALL)
+SELECT k.credit_id, k.channel,
+  CASE WHEN n >= 4 THEN {_q.ratio('bad', 'n', 2)} WHEN n >= 1 THEN 0.0 END AS overdue_rate
+FROM keys k LEFT JOIN per_app p USING (credit_id, channel)"""
+
+NEIGHBOUR_MAX_OVERDUE_SQL = _q.with_(*_NB_REPAY_BASE) + """
+SELECT k.credit_id, k.channel, max(CASE WHEN r.loan_id IS NOT NULL THEN greatest(r.overdue_days, 0) END) AS max_overdue
+FROM keys k
+LEFT JOIN nb_repayments r ON r.credit_id = k.credit_id AND r.channel = k.channel
+  AND r.created_ts <= k.apply_ts AND r.overdue_days IS NOT NULL
+GROUP BY k.credit_id, k.channel"""
+
+OVERLAP_MAX_OVERDUE_SQL = _q.with_(_q.APPS, _q.CALLS, _q.BOOK, _q.SNAP, _q.REPAYMENTS, _KEYS) + """
+, overlap AS (
+  SELECT DISTINCT k.credit_id, k.channel, c.phone FROM keys k
+  JOIN calls c ON c.task_id = k.task_id AND c.channel = k.channel
+  JOIN book b ON b.user_id = k.user_id AND b.channel = k.channel AND b.phone = c.phone),
+worst AS (
+  SELECT o.credit_id, o.channel, max(greatest(r.overdue_days, 0)) AS m FROM overlap o
+  JOIN repayments r ON r.mobile = o.phone JOIN keys k ON k.credit_id = o.credit_id AND k.channel = o.channel
+  WHERE r.overdue_days IS NOT NULL AND r.created_ts <= k.apply_ts GROUP BY ALL)
+SELECT k.credit_id, k.channel, CASE WHEN w.m > 0 THEN w.m END AS overlap_max_overdue
+FROM keys k LEFT JOIN worst w USING (credit_id, channel)"""
+
+_ROLLING = f"""daily AS (
+  SELECT channel, CAST(apply_ts AS DATE) AS day, count(*) FILTER (WHERE status = '001002004') AS approved,
+         count(*) AS reviewed FROM apps GROUP BY ALL),
+rolled AS (
+  SELECT *, sum(approved) OVER w AS a, sum(reviewed) OVER w AS r FROM daily
+  WINDOW w AS (PARTITION BY channel ORDER BY day ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)),
+rolling AS (SELECT channel, day, approved, reviewed, CASE WHEN r > 0 THEN {_q.ratio('a', 'r', 4)} END AS rate,
+  CASE WHEN r > 0 THEN (a * 20000 + r) // (2 * r) END AS rate_e4 FROM rolled)"""
+
+ROLLING_APPROVAL_RATE_SQL = _q.with_(_q.APPS, _ROLLING) + "SELECT channel, day, approved, reviewed, rate FROM rolling"
+
+RELATIVE_APPROVAL_RATE_SQL = _q.with_(*_NB_APPS_BASE, _ROLLING) + f"""
+, per_app AS (
+  SELECT n.credit_id, n.channel, count(DISTINCT n.nb_user_id) AS u,
+         count(DISTINCT n.nb_user_id) FILTER (WHERE n.nb_approved = 1) AS a
+  FROM nb_apps n JOIN keys k ON n.credit_id = k.credit_id AND n.channel = k.channel
+  WHERE n.nb_channel = k.channel AND n.nb_apply_ts >= k.apply_ts - INTERVAL 30 DAY AND n.nb_apply_ts <= k.apply_ts
+  GROUP BY ALL),
+joined AS (
+  SELECT p.*, b.rate_e4 FROM per_app p JOIN keys k ON p.credit_id = k.credit_id AND p.channel = k.channel
+  LEFT JOIN rolling b ON b.channel = k.channel AND b.day = CAST(k.apply_ts AS DATE) - INTERVAL 1 DAY)
+SELECT k.credit_id, k.channel,
+  CASE WHEN u < 4 THEN 1.0 WHEN rate_e4 > 0 THEN {_q.ratio('((a * 20000 + u) // (2 * u))', 'rate_e4', 2)} END
+  AS relative_rate
+FROM keys k LEFT JOIN joined j USING (credit_id, channel)"""
+
+SECOND_DEGREE_MAX_OVERDUE_SQL = _q.with_(_q.APPS, _q.CALLS, _q.SNAP, _q.EVENTS, _q.REPAYMENTS, _KEYS) + """
+, w1 AS (SELECT k.credit_id, k.channel, c.phone AS b, count(*) AS w1 FROM keys k
+  JOIN calls c ON c.task_id = k.task_id AND c.channel = k.channel WHERE c.phone IS NOT NULL GROUP BY ALL),
+w2 AS (SELECT e.mobile AS b, c.phone AS c, count(*) AS w2 FROM events e
+  JOIN calls c ON c.task_id = e.task_id AND c.channel = e.channel
+  WHERE e.mobile IS NOT NULL AND c.phone IS NOT NULL GROUP BY ALL),
+approved AS (SELECT DISTINCT mobile FROM events WHERE approved = 1 AND mobile IS NOT NULL),
+scores AS (SELECT w1.credit_id, w1.channel, w2.c, sum(w1.w1 * w2.w2) AS score FROM w1 JOIN w2 ON w1.b = w2.b
+  WHERE w2.c IN (SELECT mobile FROM approved) GROUP BY ALL),
+cands AS (SELECT s.* FROM scores s LEFT JOIN events e ON e.credit_id = s.credit_id AND e.channel = s.channel
+  WHERE s.score > 0 AND (e.mobile IS NULL OR s.c <> e.mobile)),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY credit_id, channel ORDER BY score DESC, c) AS rn
+  FROM cands) WHERE rn <= 5),
+per_app AS (SELECT t.credit_id, t.channel, coalesce(max(r.overdue_days), 0) AS value FROM top t
+  LEFT JOIN repayments r ON r.mobile = t.c AND r.overdue_days IS NOT NULL GROUP BY ALL)
+SELECT k.credit_id, k.channel, p.value FROM keys k LEFT JOIN per_app p USING (credit_id, channel)"""
+
+BLACK_NEIGHBOUR_EXPOSURE_SQL = _q.with_(*_BASE, _KEYS, _q.SEGMENTS) + """
+SELECT k.credit_id, k.channel, count(*) FILTER (WHERE s.segment = 'black') AS black_neighbours,
+  count(*) FILTER (WHERE s.segment = 'grey') AS grey_neighbours
+FROM keys k LEFT JOIN neighbours n ON n.credit_id = k.credit_id AND n.channel = k.channel
+LEFT JOIN seg s ON s.phone = n.phone GROUP BY k.credit_id, k.channel"""
+
+HUB_PHONE_REPORT_SQL = _q.with_(*_BASE, _KEYS) + """
+, per_phone AS (SELECT n.phone, count(*) AS apps, count(DISTINCT (k.user_id, k.channel)) AS accounts
+  FROM neighbours n JOIN keys k ON k.credit_id = n.credit_id AND k.channel = n.channel GROUP BY n.phone)
+SELECT CAST(row_number() OVER (ORDER BY apps DESC, phone) AS INTEGER) AS position, phone, apps, accounts
+FROM per_phone ORDER BY apps DESC, phone LIMIT 100"""
