@@ -58,15 +58,16 @@ def carrier_blacklist_contacts(
 def bills_by_phone(carrier_reports: DataFrame) -> DataFrame:
     """Average bill per (normalized mobile, channel) over all reports and days.
 
-    Missing amounts count as 0 in the sum and as entries in the denominator.
+    Missing amounts count as 0 in the sum and as entries in the denominator. Amounts
+    are summed as decimals, so rounding half-up to cents acts on the exact mean.
     """
     entries = carrier_reports.select(
         normalize_phone("mobile").alias("mobile"), "channel", F.explode("bills").alias("b")
     )
-    agg = entries.groupBy("mobile", "channel").agg(
-        F.sum(F.coalesce(F.col("b.total_amt"), F.lit(0.0))).alias("total"), F.count(F.lit(1)).alias("n")
-    )
-    return agg.select("mobile", "channel", F.round(F.col("total") / F.col("n"), 2).alias("avg_bill"))
+    amount = F.coalesce(F.col("b.total_amt"), F.lit(0.0)).cast("decimal(38,10)")
+    agg = entries.groupBy("mobile", "channel").agg(F.sum(amount).alias("total"), F.count(F.lit(1)).alias("n"))
+    avg = F.round(F.col("total") / F.col("n").cast("decimal(20,0)"), 2).cast("double")
+    return agg.select("mobile", "channel", avg.alias("avg_bill"))
 
 
 def average_phone_bill(carrier_reports: DataFrame, borrowers: DataFrame, as_of) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from creditmesh.functions.codes import DEFAULT_AS_OF
 from creditmesh.operators import graph
+from creditmesh.plans import sql_fragments as _q
 from creditmesh.sources.stages import replace_table, table_path, write_text
 from creditmesh.sources.tables import TableSet
 
@@ -97,3 +98,17 @@ def approx_phone_degree(spark: SparkSession, root: str, rsd: float = 0.02) -> Da
         F.coalesce("in_degree", F.lit(0)).cast("double").alias("in_degree"),
         F.coalesce("out_degree", F.lit(0)).cast("double").alias("out_degree"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) restating what each job returns.
+RISK_SEGMENTS_SQL = _q.with_(_q.SEGMENTS) + "SELECT phone, first_loan_ts, max_overdue, segment FROM seg"
+CALL_EDGES_SQL = _q.with_(_q.EDGES) + "SELECT src, dst FROM edges"
+APPROVED_CALL_SUBGRAPH_SQL = _q.with_(_q.EDGES, _q.SEGMENTS) + f"""
+SELECT src, dst FROM edges WHERE {_q.digits('src')} AND {_q.digits('dst')}
+  AND src IN (SELECT phone FROM seg) AND dst IN (SELECT phone FROM seg)"""
+WEIGHTED_CALL_EDGES_SQL = _q.with_(_q.EDGES, _q.SEGMENTS) + f"""
+SELECT src, dst, count(*) AS calls,
+  {_q.ratio("sum(coalesce(CASE WHEN regexp_full_match(duration, '[0-9]+') THEN try_cast(duration AS BIGINT) END, 0))",
+            'count(*)', 2)} AS avg_secs
+FROM oriented WHERE holder IN (SELECT phone FROM seg) AND {_q.digits('src')} AND {_q.digits('dst')}
+GROUP BY src, dst HAVING count(*) > 1"""

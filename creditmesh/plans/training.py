@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from creditmesh.functions.codes import DEFAULT_AS_OF
 from creditmesh.operators import training, vendor
+from creditmesh.plans import sql_fragments as _q
 from creditmesh.plans.context import Inputs
 from creditmesh.sources.stages import read_stage, replace_table, table_path, write_json, write_parquet
 from creditmesh.sources.warehouse import as_date
@@ -137,3 +138,26 @@ def training_table_full(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out
     """Daily entry job: materialize the tiers, merge them, label, write JSON lines."""
     feature_materialization(spark, root, as_of, out=out)
     return labelled_loans(spark, root, as_of, out)
+
+
+# Reference SQL (DuckDB, raw tables as views) restating what each job returns.
+_BILLS = f"""bills AS (
+  SELECT {_q.norm('mobile')} AS mobile, channel,
+    CAST(sum(CAST(coalesce(b.total_amt, 0) AS DECIMAL(38, 10))) * 10000000000 AS HUGEINT) AS total_e10, count(*) AS n
+  FROM (SELECT mobile, channel, unnest(bills) AS b FROM carrier_reports) GROUP BY ALL),
+phone_bills AS (SELECT mobile, channel, {_q.ratio('total_e10', 'n * 10000000000', 2)} AS avg_bill FROM bills)"""
+_MERGED = """loan_ev AS (SELECT l.loan_id, l.channel, l.loan_ts, s.mobile FROM loans l
+  LEFT JOIN snap s ON l.user_id = s.user_id AND l.channel = s.channel),
+ab AS (
+  SELECT coalesce(r.loan_id, e.loan_id) AS loan_id, coalesce(r.channel, e.channel) AS channel, r.instalments,
+         r.due_day, r.overdue_days, e.loan_ts, e.mobile
+  FROM repayments r FULL JOIN loan_ev e ON r.loan_id = e.loan_id AND r.channel = e.channel),
+merged AS (
+  SELECT ab.loan_id, coalesce(ab.channel, pb.channel) AS channel, coalesce(ab.mobile, pb.mobile) AS mobile,
+         ab.instalments, ab.due_day, ab.overdue_days, ab.loan_ts, pb.avg_bill
+  FROM ab FULL JOIN phone_bills pb ON ab.mobile = pb.mobile AND ab.channel = pb.channel)"""
+MERGE_FEATURE_TABLES_SQL = _q.with_(_q.SNAP, _q.REPAYMENTS, _BILLS, _MERGED) + "SELECT * FROM merged"
+LABELLED_LOANS_SQL = _q.with_(_q.SNAP, _q.REPAYMENTS, _BILLS, _MERGED) + """
+SELECT m.*, l.label, l.label_day FROM merged m
+JOIN (SELECT DISTINCT loan_id, channel, label, label_day FROM loan_labels) l
+  ON m.loan_id = l.loan_id AND m.channel = l.channel"""
