@@ -29,20 +29,32 @@ def _with_apps(apps: DataFrame, feature: DataFrame, cols: list[str], fill=None)
     return out.select(*APP_KEY, *cols)
 
 
-def outgoing_calls_in_window(apps: DataFrame, calls: DataFrame, days: int) -> DataFrame:
-    """The app's outgoing call rows with a parsed time in [t - days, t]."""
-    out = calls.where((F.col("direction_kind") == "out") & F.col("call_ts").isNotNull()).select(
-        "task_id", "channel", "other_mobile_norm", "call_ts"
+def application_calls(apps: DataFrame, calls: DataFrame) -> DataFrame:
+    """Every call row of every application: one equi-join on (task_id, channel).
+
+    All call-based features read this one table, so the call log is scanned and
+    parsed once per run however many features use it.
+    """
+    rows = calls.select(
+        "task_id", "channel", F.col("other_mobile_norm").alias("phone"), "direction_kind", "call_ts"
     )
-    joined = apps.select(*APP_KEY, "task_id", "apply_ts").join(out, ["task_id", "channel"])
-    return joined.where(
-        (F.col("call_ts") >= F.col("apply_ts") - _days(days)) & (F.col("call_ts") <= F.col("apply_ts"))
+    return apps.select(*APP_KEY, "task_id", "apply_ts").join(rows, ["task_id", "channel"]).select(
+        *APP_KEY, "apply_ts", "phone", "direction_kind", "call_ts"
     )
 
 
-def outgoing_monthly_avg(apps: DataFrame, calls: DataFrame, days: int = 180, months: int = 6) -> DataFrame:
+def outgoing_calls_in_window(app_calls: DataFrame, days: int) -> DataFrame:
+    """The app's outgoing call rows with a parsed time in [t - days, t]."""
+    return app_calls.where(
+        (F.col("direction_kind") == "out")
+        & (F.col("call_ts") >= F.col("apply_ts") - _days(days))
+        & (F.col("call_ts") <= F.col("apply_ts"))
+    )
+
+
+def outgoing_monthly_avg(apps: DataFrame, app_calls: DataFrame, days: int = 180, months: int = 6) -> DataFrame:
     """Outgoing calls in the half year before t, per month, rounded half-up to 2 places."""
-    counts = outgoing_calls_in_window(apps, calls, days).groupBy(*APP_KEY).agg(F.count(F.lit(1)).alias("n"))
+    counts = outgoing_calls_in_window(app_calls, days).groupBy(*APP_KEY).agg(F.count(F.lit(1)).alias("n"))
     out = apps.select(*APP_KEY).join(counts, APP_KEY, "left")
     return out.select(
         *APP_KEY, round_half_up_ratio(F.coalesce("n", F.lit(0)), F.lit(months), 2).alias("outgoing_monthly_avg")
@@ -50,18 +62,18 @@ def outgoing_monthly_avg(apps: DataFrame, calls: DataFrame, days: int = 180, mon
 
 
 def stable_contacts(
-    apps: DataFrame, calls: DataFrame, days: int = 180, period_days: int = 30, min_periods: int = 3
+    apps: DataFrame, app_calls: DataFrame, days: int = 180, period_days: int = 30, min_periods: int = 3
 ) -> DataFrame:
     """Numbers dialled in at least ``min_periods`` distinct 30-day periods before t.
 
     Period = ceil(age in days / 30), with a call at exactly t in period 1.
     """
-    rows = outgoing_calls_in_window(apps, calls, days).where(F.col("other_mobile_norm").isNotNull())
+    rows = outgoing_calls_in_window(app_calls, days).where(F.col("phone").isNotNull())
     age_us = F.timestamp_diff("MICROSECOND", F.col("call_ts"), F.col("apply_ts"))
     bucket = F.greatest(F.lit(1), F.ceil(age_us / F.lit(float(period_days * US_PER_DAY))))
     per_phone = (
-        rows.select(*APP_KEY, "other_mobile_norm", bucket.alias("bucket"))
-        .groupBy(*APP_KEY, "other_mobile_norm")
+        rows.select(*APP_KEY, "phone", bucket.alias("bucket"))
+        .groupBy(*APP_KEY, "phone")
         .agg(F.count_distinct("bucket").alias("periods"))
     )
     stable = per_phone.where(F.col("periods") >= min_periods).groupBy(*APP_KEY).agg(
@@ -70,10 +82,10 @@ def stable_contacts(
     return _with_apps(apps, stable, ["stable_contacts"], fill=0)
 
 
-def distinct_book_contacts(apps: DataFrame, calls: DataFrame, book: DataFrame) -> DataFrame:
+def distinct_book_contacts(apps: DataFrame, app_calls: DataFrame, book: DataFrame) -> DataFrame:
     """Distinct address-book phones of the account; NULL for apps without any call row."""
     per_account = book.groupBy("user_id", "channel").agg(F.count(F.lit(1)).alias("n"))
-    with_log = apps.join(calls.select("task_id", "channel").distinct(), ["task_id", "channel"], "left_semi")
+    with_log = apps.join(app_calls.select(*APP_KEY).distinct(), APP_KEY, "left_semi")
     counted = with_log.join(per_account, ["user_id", "channel"], "left").select(
         *APP_KEY, F.coalesce("n", F.lit(0)).alias("book_contacts")
     )
@@ -145,18 +157,17 @@ def neighbour_max_overdue(apps: DataFrame, nb_repayments: DataFrame) -> DataFram
 
 
 def overlap_max_overdue(
-    apps: DataFrame, calls: DataFrame, book: DataFrame, repayments: DataFrame
+    apps: DataFrame, app_calls: DataFrame, book: DataFrame, repayments: DataFrame
 ) -> DataFrame:
     """Worst overdue among loans of numbers both called and in the address book.
 
     NULL when there is no such loan or nobody was overdue.
     """
     called = (
-        apps.select(*APP_KEY, "task_id", "user_id")
-        .join(calls.select("task_id", "channel", F.col("other_mobile_norm").alias("phone")), ["task_id", "channel"])
-        .where(F.col("phone").isNotNull())
-        .select(*APP_KEY, "user_id", "phone")
+        app_calls.where(F.col("phone").isNotNull())
+        .select(*APP_KEY, "phone")
         .distinct()
+        .join(apps.select(*APP_KEY, "user_id"), APP_KEY)
     )
     overlap = called.join(book, ["user_id", "channel", "phone"], "left_semi").select(*APP_KEY, "phone")
     loans = repayments.where(F.col("overdue_days").isNotNull() & F.col("mobile").isNotNull()).select(
@@ -226,7 +237,7 @@ def relative_approval_rate(
 
 
 def second_degree_max_overdue(
-    apps: DataFrame, calls: DataFrame, events: DataFrame, repayments: DataFrame, k: int = 5
+    apps: DataFrame, app_calls: DataFrame, events: DataFrame, repayments: DataFrame, k: int = 5
 ) -> DataFrame:
     """Worst overdue among the k approved phones most strongly tied to the applicant
     through two call hops.
@@ -237,25 +248,21 @@ def second_degree_max_overdue(
     the hop join only sees phones b that are some application's phone. Top k per
     app by score, ties by phone; NULL when no candidate, 0 when none has a record.
     """
-    call_counts = (
-        calls.where(F.col("other_mobile_norm").isNotNull())
-        .groupBy("task_id", "channel", F.col("other_mobile_norm").alias("phone"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
     w1 = (
-        apps.select(*APP_KEY, "task_id").join(call_counts, ["task_id", "channel"])
-        .groupBy(*APP_KEY, F.col("phone").alias("b")).agg(F.sum("n").alias("w1"))
+        app_calls.where(F.col("phone").isNotNull())
+        .groupBy(*APP_KEY, F.col("phone").alias("b")).agg(F.count(F.lit(1)).alias("w1"))
     )
+    holders = events.where(F.col("mobile").isNotNull()).select(*APP_KEY, F.col("mobile").alias("b"))
     approved = events.where((F.col("approved") == 1) & F.col("mobile").isNotNull()).select(
         F.col("mobile").alias("c")
     ).distinct()
-    holder_calls = (
-        events.where(F.col("mobile").isNotNull()).select(F.col("mobile").alias("b"), "task_id", "channel")
-        .join(call_counts, ["task_id", "channel"])
-        .select("b", F.col("phone").alias("c"), "n")
+    w2 = (
+        w1.withColumnRenamed("b", "c").join(approved, "c", "left_semi")
+        .join(holders, APP_KEY)
+        .groupBy("b", "c").agg(F.sum("w1").alias("w2"))
     )
-    w2 = holder_calls.join(approved, "c", "left_semi").groupBy("b", "c").agg(F.sum("n").alias("w2"))
-    scores = w1.join(w2, "b").groupBy(*APP_KEY, "c").agg(F.sum(F.col("w1") * F.col("w2")).alias("score"))
+    hop = w1.join(holders.select("b").distinct(), "b", "left_semi")
+    scores = hop.join(w2, "b").groupBy(*APP_KEY, "c").agg(F.sum(F.col("w1") * F.col("w2")).alias("score"))
     own = events.select(*APP_KEY, F.col("mobile").alias("own"))
     cands = scores.join(own, APP_KEY, "left").where(
         (F.col("score") > 0) & (F.col("own").isNull() | (F.col("c") != F.col("own")))

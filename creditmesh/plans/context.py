@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from creditmesh.functions.codes import DEFAULT_AS_OF
-from creditmesh.operators import cleaning, entities
+from creditmesh.operators import cleaning, entities, network
 from creditmesh.sources.tables import TableSet
 from creditmesh.sources.warehouse import as_date
 
@@ -55,6 +55,10 @@ class Inputs:
     def neighbours(self) -> DataFrame:
         return entities.application_neighbours(self.apps, self.calls, self.book, self.aliases)
 
+    @cached_property
+    def app_calls(self) -> DataFrame:
+        return network.application_calls(self.apps, self.calls)
+
     @cached_property
     def nb_repayments(self) -> DataFrame:
         return entities.neighbour_repayments(self.neighbours, self.repayments)

@@ -19,19 +19,19 @@ APP_KEY = ["credit_id", "channel"]
 def outgoing_monthly_avg(spark: SparkSession, root: str, days: int = 180) -> DataFrame:
     """Average outgoing calls per month in the half year before each application."""
     inp = Inputs(spark, root)
-    return network.outgoing_monthly_avg(inp.apps, inp.calls, days)
+    return network.outgoing_monthly_avg(inp.apps, inp.app_calls, days)
 
 
 def stable_contacts(spark: SparkSession, root: str) -> DataFrame:
     """Numbers dialled in at least three different 30-day periods before each application."""
     inp = Inputs(spark, root)
-    return network.stable_contacts(inp.apps, inp.calls)
+    return network.stable_contacts(inp.apps, inp.app_calls)
 
 
 def distinct_book_contacts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct address-book phones of each applicant, for applications with a call log."""
     inp = Inputs(spark, root)
-    return network.distinct_book_contacts(inp.apps, inp.calls, inp.book)
+    return network.distinct_book_contacts(inp.apps, inp.app_calls, inp.book)
 
 
 def neighbours_applied_7d(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 7) -> DataFrame:
@@ -61,7 +61,7 @@ def neighbour_max_overdue(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -
 def overlap_max_overdue(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Worst overdue among numbers both called and in the address book."""
     inp = Inputs(spark, root, as_of)
-    return network.overlap_max_overdue(inp.apps, inp.calls, inp.book, inp.repayments)
+    return network.overlap_max_overdue(inp.apps, inp.app_calls, inp.book, inp.repayments)
 
 
 def rolling_approval_rate(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
@@ -81,7 +81,7 @@ def relative_approval_rate(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
 def second_degree_max_overdue(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, k: int = 5) -> DataFrame:
     """Worst overdue among the five approved phones most tied to the applicant at two hops."""
     inp = Inputs(spark, root, as_of)
-    return network.second_degree_max_overdue(inp.apps, inp.calls, inp.events, inp.repayments, k)
+    return network.second_degree_max_overdue(inp.apps, inp.app_calls, inp.events, inp.repayments, k)
 
 
 FEATURE_COLUMNS = [
@@ -112,17 +112,17 @@ def network_features(inp: Inputs) -> DataFrame:
         rolling.select("channel", "day", F.col("rate").alias("channel_rate_prev_day")), ["channel", "day"], "left"
     ).select(*APP_KEY, "channel_rate_prev_day")
     parts = [
-        network.outgoing_monthly_avg(apps, inp.calls),
-        network.stable_contacts(apps, inp.calls),
-        network.distinct_book_contacts(apps, inp.calls, inp.book),
+        network.outgoing_monthly_avg(apps, inp.app_calls),
+        network.stable_contacts(apps, inp.app_calls),
+        network.distinct_book_contacts(apps, inp.app_calls, inp.book),
         network.neighbours_applied(apps, inp.nb_apps),
         network.neighbours_funded(apps, inp.neighbours, inp.loans),
         network.neighbour_overdue_rate(apps, inp.nb_repayments),
         network.neighbour_max_overdue(apps, inp.nb_repayments),
-        network.overlap_max_overdue(apps, inp.calls, inp.book, inp.repayments),
+        network.overlap_max_overdue(apps, inp.app_calls, inp.book, inp.repayments),
         network.relative_approval_rate(apps, inp.nb_apps, rolling),
         prev_day,
-        network.second_degree_max_overdue(apps, inp.calls, inp.events, inp.repayments).withColumnRenamed(
+        network.second_degree_max_overdue(apps, inp.app_calls, inp.events, inp.repayments).withColumnRenamed(
             "value", "second_degree_max_overdue"
         ),
     ]
@@ -136,11 +136,16 @@ def application_network_features(
 ) -> DataFrame:
     """Replace the feature table: one wide row per application with all eleven features.
 
-    The neighbour network feeds five features; it is written once as a stage and read
-    back, so it is computed a single time and a lost executor recomputes from files.
+    The application calls feed five features and the neighbour network, with its
+    joins to loans and applications, another five; each is written once as a stage
+    and read back, so the call log is scanned once, nothing is computed twice, and
+    a lost executor recomputes from stored files rather than from the raw tables.
     """
     inp = Inputs(spark, root, as_of)
+    inp.app_calls = replace_table(inp.app_calls, "stage_application_calls", out)
     inp.neighbours = replace_table(inp.neighbours, "stage_application_neighbours", out)
+    inp.nb_repayments = replace_table(inp.nb_repayments, "stage_neighbour_repayments", out)
+    inp.nb_apps = replace_table(inp.nb_apps, "stage_neighbour_applications", out)
     return replace_table(network_features(inp), "application_network_features", out)
 
 

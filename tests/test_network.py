@@ -11,10 +11,11 @@ CALLS = (
 )
 
 
-def calls(spark, rows):
-    return spark.createDataFrame(
+def calls(spark, rows, app_rows=None):
+    raw = spark.createDataFrame(
         [(task, "qc", "13800000000", p, p, d, ts, 1, dt.date(2026, 3, 1)) for task, p, d, ts in rows], CALLS
     )
+    return network.application_calls(apps(spark, app_rows), raw)
 
 
 def apps(spark, rows=None):
