@@ -237,7 +237,8 @@ def relative_approval_rate(
 
 
 def second_degree_max_overdue(
-    apps: DataFrame, app_calls: DataFrame, events: DataFrame, repayments: DataFrame, k: int = 5
+    apps: DataFrame, app_calls: DataFrame, events: DataFrame, repayments: DataFrame, k: int = 5,
+    all_app_calls: DataFrame | None = None,
 ) -> DataFrame:
     """Worst overdue among the k approved phones most strongly tied to the applicant
     through two call hops.
@@ -247,17 +248,23 @@ def second_degree_max_overdue(
     Both sides are counted before the hop join, w2 keeps only approved phones c, and
     the hop join only sees phones b that are some application's phone. Top k per
     app by score, ties by phone; NULL when no candidate, 0 when none has a record.
+    ``all_app_calls`` holds the calls of every application when ``app_calls`` covers
+    only some of them.
     """
-    w1 = (
-        app_calls.where(F.col("phone").isNotNull())
-        .groupBy(*APP_KEY, F.col("phone").alias("b")).agg(F.count(F.lit(1)).alias("w1"))
-    )
+
+    def per_phone(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("phone").isNotNull()).groupBy(*APP_KEY, F.col("phone").alias("b")).agg(
+            F.count(F.lit(1)).alias("w1")
+        )
+
+    w1 = per_phone(app_calls)
+    w_all = w1 if all_app_calls is None else per_phone(all_app_calls)
     holders = events.where(F.col("mobile").isNotNull()).select(*APP_KEY, F.col("mobile").alias("b"))
     approved = events.where((F.col("approved") == 1) & F.col("mobile").isNotNull()).select(
         F.col("mobile").alias("c")
     ).distinct()
     w2 = (
-        w1.withColumnRenamed("b", "c").join(approved, "c", "left_semi")
+        w_all.withColumnRenamed("b", "c").join(approved, "c", "left_semi")
         .join(holders, APP_KEY)
         .groupBy("b", "c").agg(F.sum("w1").alias("w2"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditmesh.functions.codes import DEFAULT_AS_OF
 from creditmesh.operators import cleaning, entities, network
@@ -18,10 +19,11 @@ class Inputs:
     ``as_of`` is the snapshot day of borrowers, repayments and aliases.
     """
 
-    def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, apply_day=None):
         self.spark = spark
         self.tables = TableSet(spark, root)
         self.as_of = as_date(as_of)
+        self.apply_day = as_date(apply_day) if apply_day is not None else None
 
     @cached_property
     def calls(self) -> DataFrame:
@@ -36,9 +38,16 @@ class Inputs:
         return entities.alias_phones(self.tables.borrowers, self.as_of)
 
     @cached_property
-    def apps(self) -> DataFrame:
+    def all_apps(self) -> DataFrame:
         return entities.application_keys(self.tables.applications)
 
+    @cached_property
+    def apps(self) -> DataFrame:
+        """The applications features are computed for: all, or those of ``apply_day``."""
+        if self.apply_day is None:
+            return self.all_apps
+        return self.all_apps.where(F.to_date("apply_ts") == F.lit(self.apply_day))
+
     @cached_property
     def events(self) -> DataFrame:
         return entities.application_events(self.tables.applications, self.tables.borrowers, self.as_of)
@@ -59,6 +68,12 @@ class Inputs:
     def app_calls(self) -> DataFrame:
         return network.application_calls(self.apps, self.calls)
 
+    @cached_property
+    def all_app_calls(self) -> DataFrame:
+        if self.apply_day is None:
+            return self.app_calls
+        return network.application_calls(self.all_apps, self.calls)
+
     @cached_property
     def nb_repayments(self) -> DataFrame:
         return entities.neighbour_repayments(self.neighbours, self.repayments)
