@@ -168,7 +168,8 @@ def daily_application_features(
     rows = network_features(day_inp).withColumn("apply_day", F.to_date("apply_ts"))
     path = table_path(spark, "daily_application_features", out)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("apply_day").parquet(path)
-    return spark.read.parquet(path).where(F.col("apply_day") == F.lit(day_inp.apply_day))
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.where(F.col("apply_day") == F.lit(day_inp.apply_day))
 
 
 def black_neighbour_exposure(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
