@@ -35,8 +35,9 @@ def alias_phones(borrowers: DataFrame, as_of) -> DataFrame:
         & F.col("alias").isNotNull()
         & (F.col("alias") != "")
         & (F.col("alias") != F.col("mobile"))
-    ).distinct()
-    return pairs.groupBy("mobile").agg(F.array_sort(F.collect_list("alias")).alias("aliases"))
+    )
+    # One shuffle: collect_set removes repeats map-side before the exchange.
+    return pairs.groupBy("mobile").agg(F.array_sort(F.collect_set("alias")).alias("aliases"))
 
 
 def active_applications(applications: DataFrame) -> DataFrame:
@@ -129,16 +130,18 @@ def call_partners(apps: DataFrame, cleaned_calls: DataFrame) -> DataFrame:
 
 
 def application_neighbours(
-    apps: DataFrame, cleaned_calls: DataFrame, book: DataFrame, aliases: DataFrame
+    apps: DataFrame, partners: DataFrame, book: DataFrame, aliases: DataFrame
 ) -> DataFrame:
     """Each application's first-degree phone network.
 
-    Call partners (any direction or time), address-book phones of the account, and
-    the alias phones of the carrier-valid numbers among both. The applicant's own
-    phone is kept. The alias table has one row per phone, so the join stays linear
-    even for a hub number that sits in most networks (AQE splits such a key).
+    ``partners`` holds (credit_id, channel, phone) per call row of the app, any
+    direction or time (see ``call_partners``). Adds the address-book phones of the
+    account and the alias phones of the carrier-valid numbers among both. The
+    applicant's own phone is kept. The alias table has one row per phone, so the
+    join stays linear even for a hub number that sits in most networks (AQE splits
+    such a key).
     """
-    from_calls = call_partners(apps, cleaned_calls)
+    from_calls = partners.select("credit_id", "channel", "phone")
     from_book = apps.select("credit_id", "channel", "user_id").join(book, ACCOUNT).select(
         "credit_id", "channel", "phone"
     )

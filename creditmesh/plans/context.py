@@ -62,7 +62,8 @@ class Inputs:
 
     @cached_property
     def neighbours(self) -> DataFrame:
-        return entities.application_neighbours(self.apps, self.calls, self.book, self.aliases)
+        partners = self.app_calls.select("credit_id", "channel", "phone")
+        return entities.application_neighbours(self.apps, partners, self.book, self.aliases)
 
     @cached_property
     def app_calls(self) -> DataFrame:
@@ -81,3 +82,28 @@ class Inputs:
     @cached_property
     def nb_apps(self) -> DataFrame:
         return entities.neighbour_applications(self.neighbours, self.events)
+
+    # Shared inputs in dependency order; each stage reads only earlier stages.
+    STAGES = [
+        "all_apps", "apps", "events", "loans", "repayments", "book", "aliases",
+        "app_calls", "all_app_calls", "neighbours", "nb_repayments", "nb_apps",
+    ]
+
+    def stage(self, out: str | None = None, prefix: str = "stage") -> "Inputs":
+        """Write every shared input once as a Parquet stage and read it back.
+
+        Each raw table is then scanned once per run however many features use it,
+        and a lost executor recomputes from the stages rather than the raw tables.
+        """
+        from creditmesh.sources.stages import replace_table
+
+        written: dict[int, DataFrame] = {}
+        for name in self.STAGES:
+            df = getattr(self, name)
+            if id(df) in written:
+                setattr(self, name, written[id(df)])
+                continue
+            stored = replace_table(df, f"{prefix}_{name}", out)
+            written[id(df)] = stored
+            setattr(self, name, stored)
+        return self

@@ -138,16 +138,13 @@ def application_network_features(
 ) -> DataFrame:
     """Replace the feature table: one wide row per application with all eleven features.
 
-    The application calls feed five features and the neighbour network, with its
-    joins to loans and applications, another five; each is written once as a stage
-    and read back, so the call log is scanned once, nothing is computed twice, and
-    a lost executor recomputes from stored files rather than from the raw tables.
+    The shared inputs - applications, their events, loans and repayments, address
+    books, aliases, the application calls and the neighbour network with its joins
+    to loans and applications - are each written once as a stage and read back, so
+    every raw table is scanned once, nothing is computed twice, and a lost executor
+    recomputes from stored files rather than from the raw tables.
     """
-    inp = Inputs(spark, root, as_of)
-    inp.app_calls = replace_table(inp.app_calls, "stage_application_calls", out)
-    inp.neighbours = replace_table(inp.neighbours, "stage_application_neighbours", out)
-    inp.nb_repayments = replace_table(inp.nb_repayments, "stage_neighbour_repayments", out)
-    inp.nb_apps = replace_table(inp.nb_apps, "stage_neighbour_applications", out)
+    inp = Inputs(spark, root, as_of).stage(out)
     return replace_table(network_features(inp), "application_network_features", out)
 
 
@@ -164,7 +161,7 @@ def daily_application_features(
     inp = Inputs(spark, root, as_of)
     if apply_day is None:
         apply_day = inp.all_apps.agg(F.max(F.to_date("apply_ts"))).first()[0]
-    day_inp = Inputs(spark, root, as_of, apply_day=apply_day)
+    day_inp = Inputs(spark, root, as_of, apply_day=apply_day).stage(out, prefix="daily_stage")
     rows = network_features(day_inp).withColumn("apply_day", F.to_date("apply_ts"))
     path = table_path(spark, "daily_application_features", out)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("apply_day").parquet(path)
