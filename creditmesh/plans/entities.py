@@ -175,3 +175,35 @@ CONSOLIDATE_CONTACT_SLOTS_SQL = "SELECT user_id, channel, " + ", ".join(
     f" AND phone{i} <> 'NULL') AS phone{i}"
     for i in range(1, 6)
 ) + ", max(updated_ts) AS updated_ts FROM contact_slots GROUP BY user_id, channel"
+
+CALL_TIME_NORMALIZATION_SQL = """SELECT raw, call_ts, epoch_ms(call_ts) AS epoch_ms,
+  strftime(call_ts, '%Y-%m-%d %H:%M:%S') AS text
+FROM (SELECT raw, {ts} AS call_ts FROM (SELECT DISTINCT call_time AS raw FROM call_logs WHERE call_time IS NOT NULL))
+""".replace("{ts}", _q.parse_time("raw"))
+
+CONTACT_PROFILES_SQL = _q.with_(_q.APPS, _q.SNAP, _q.BOOK, _q.ALIAS_PAIRS, """per_account AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id, channel ORDER BY apply_ts DESC, credit_id DESC) rn
+  FROM apps) WHERE rn = 1),
+with_phone AS (
+  SELECT s.mobile, p.user_id, p.channel, p.credit_id, p.task_id, p.apply_ts FROM per_account p
+  JOIN snap s ON p.user_id = s.user_id AND p.channel = s.channel WHERE s.mobile IS NOT NULL),
+applicants AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY mobile ORDER BY apply_ts DESC, channel ASC, credit_id DESC) rn
+  FROM with_phone) WHERE rn = 1)""", f"""rows AS (
+  SELECT a.mobile, {_q.norm('c.other_mobile')} AS phone, c.direction, {_q.parse_time('c.call_time')} AS call_ts
+  FROM applicants a JOIN call_logs c ON c.task_id = a.task_id AND c.channel = a.channel)""", f"""call_lists AS (
+  SELECT mobile, list({{'other_mobile': phone, 'direction': direction, 'call_ts': call_ts}}) AS calls
+  FROM rows WHERE call_ts IS NOT NULL GROUP BY mobile),
+call_alias AS (
+  SELECT r.mobile, list(DISTINCT al.alias) AS call_aliases FROM (SELECT DISTINCT mobile, phone FROM rows
+  WHERE {_q.carrier('phone')}) r JOIN alias_pairs al ON al.mobile = r.phone GROUP BY r.mobile),
+contacts AS (SELECT a.mobile, b.phone FROM applicants a JOIN book b ON b.user_id = a.user_id AND b.channel = a.channel),
+contact_lists AS (SELECT mobile, list(phone) AS contacts FROM contacts GROUP BY mobile),
+contact_alias AS (
+  SELECT c.mobile, list(DISTINCT al.alias) AS contact_aliases FROM contacts c JOIN alias_pairs al ON al.mobile = c.phone
+  WHERE {_q.carrier('c.phone')} GROUP BY c.mobile)""") + """
+SELECT a.mobile, a.user_id, a.channel, a.credit_id, a.apply_ts, coalesce(cl.calls, []) AS calls,
+  coalesce(ct.contacts, []) AS contacts, coalesce(ca.call_aliases, []) AS call_aliases,
+  coalesce(xa.contact_aliases, []) AS contact_aliases
+FROM applicants a LEFT JOIN call_lists cl ON cl.mobile = a.mobile LEFT JOIN contact_lists ct ON ct.mobile = a.mobile
+LEFT JOIN call_alias ca ON ca.mobile = a.mobile LEFT JOIN contact_alias xa ON xa.mobile = a.mobile"""

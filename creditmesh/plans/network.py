@@ -372,3 +372,13 @@ HUB_PHONE_REPORT_SQL = _q.with_(*_BASE, _KEYS) + """
   FROM neighbours n JOIN keys k ON k.credit_id = n.credit_id AND k.channel = n.channel GROUP BY n.phone)
 SELECT CAST(row_number() OVER (ORDER BY apps DESC, phone) AS INTEGER) AS position, phone, apps, accounts
 FROM per_phone ORDER BY apps DESC, phone LIMIT 100"""
+
+CHANNEL_MONTHLY_NETWORK_RISK_SQL = NEIGHBOUR_OVERDUE_RATE_SQL.replace(
+    "SELECT k.credit_id, k.channel,\n  CASE WHEN n >= 4", "SELECT k.credit_id, k.channel, k.apply_ts,\n  CASE WHEN n >= 4", 1
+).replace("WITH ", "WITH rate_rows AS (WITH ", 1) + """)
+, worst AS (""" + NEIGHBOUR_MAX_OVERDUE_SQL + """)
+SELECT r.channel, CAST(date_trunc('month', r.apply_ts) AS DATE) AS month, count(*) AS apps,
+  count(r.overdue_rate) AS rated, avg(r.overdue_rate) AS avg_overdue_rate,
+  count(*) FILTER (WHERE w.max_overdue > 7) AS exposed
+FROM rate_rows r JOIN worst w ON w.credit_id = r.credit_id AND w.channel = r.channel
+GROUP BY r.channel, month"""

@@ -25,13 +25,13 @@ def canon(v, places: int = 6):
         return round(v, places)
     if isinstance(v, decimal.Decimal):
         return round(float(v), places)
+    if hasattr(v, "asDict"):
+        return tuple(canon(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, canon(x)) for k, x in v.items()))
+        return tuple(canon(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         items = [canon(x) for x in v]
         return tuple(sorted(items, key=repr))
-    if hasattr(v, "asDict"):
-        return tuple(canon(x) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
