@@ -283,3 +283,49 @@ def second_degree_max_overdue(
         F.coalesce(F.max("worst"), F.lit(0)).alias("value")
     )
     return _with_apps(apps, per_app, ["value"])
+
+
+def shared_neighbour_pairs(neighbours: DataFrame, apps: DataFrame, k: int = 5) -> DataFrame:
+    """Pairs of applications of different accounts whose networks share at least k phones.
+
+    Exact, by prefix filtering. Each application's phones are ordered from the rarest
+    (in the fewest networks) to the most common; two networks that share k phones
+    must share one among the first |N| - k + 1 of each. Candidate pairs therefore
+    come only from those prefixes, which leave out every network's k - 1 most
+    common phones - the hub numbers - so a service line present in most networks
+    generates no candidates. Each candidate is then verified by intersecting the two
+    full phone sets, so every shared phone counts, hubs included.
+    """
+    freq = neighbours.groupBy("phone").agg(F.count(F.lit(1)).alias("freq"))
+    ordered = neighbours.join(freq, "phone").groupBy(*APP_KEY).agg(
+        F.array_sort(F.collect_list(F.struct("freq", "phone"))).alias("ranked")
+    )
+    sets = ordered.where(F.size("ranked") >= k).select(
+        *APP_KEY,
+        F.array_sort(F.transform("ranked", lambda x: x["phone"])).alias("phones"),
+        F.transform(F.slice("ranked", 1, F.size("ranked") - (k - 1)), lambda x: x["phone"]).alias("prefix"),
+    ).join(apps.select(*APP_KEY, "user_id"), APP_KEY)
+    prefix = sets.select(*APP_KEY, F.explode("prefix").alias("phone"))
+    left = prefix.select(F.col("credit_id").alias("credit_id_a"), F.col("channel").alias("channel_a"), "phone")
+    right = prefix.select(F.col("credit_id").alias("credit_id_b"), F.col("channel").alias("channel_b"), "phone")
+    a_before_b = (F.col("credit_id_a") < F.col("credit_id_b")) | (
+        (F.col("credit_id_a") == F.col("credit_id_b")) & (F.col("channel_a") < F.col("channel_b"))
+    )
+    candidates = left.join(right, "phone").where(a_before_b).select(
+        "credit_id_a", "channel_a", "credit_id_b", "channel_b"
+    ).distinct()
+
+    def side(s: str) -> DataFrame:
+        return sets.select(
+            F.col("credit_id").alias(f"credit_id_{s}"), F.col("channel").alias(f"channel_{s}"),
+            F.col("user_id").alias(f"user_{s}"), F.col("phones").alias(f"phones_{s}"),
+        )
+
+    verified = candidates.join(side("a"), ["credit_id_a", "channel_a"]).join(side("b"), ["credit_id_b", "channel_b"])
+    verified = verified.where(
+        (F.col("user_a") != F.col("user_b")) | (F.col("channel_a") != F.col("channel_b"))
+    ).select(
+        "credit_id_a", "channel_a", "credit_id_b", "channel_b",
+        F.size(F.array_intersect("phones_a", "phones_b")).cast("bigint").alias("shared"),
+    )
+    return verified.where(F.col("shared") >= k)

@@ -224,6 +224,12 @@ def approx_neighbour_reach(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     )
 
 
+def shared_neighbour_pairs(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, k: int = 5) -> DataFrame:
+    """Pairs of applications from different accounts whose networks share at least k phones."""
+    inp = Inputs(spark, root, as_of)
+    return network.shared_neighbour_pairs(inp.neighbours, inp.apps, k)
+
+
 def hub_phone_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, top: int = 100) -> DataFrame:
     """The phones in the most applicants' networks, with position 1 to ``top``.
 
@@ -382,3 +388,13 @@ SELECT r.channel, CAST(date_trunc('month', r.apply_ts) AS DATE) AS month, count(
   count(*) FILTER (WHERE w.max_overdue > 7) AS exposed
 FROM rate_rows r JOIN worst w ON w.credit_id = r.credit_id AND w.channel = r.channel
 GROUP BY r.channel, month"""
+
+SHARED_NEIGHBOUR_PAIRS_SQL = _q.with_(*_BASE, _KEYS) + """
+, tagged AS (SELECT n.credit_id, n.channel, n.phone, k.user_id FROM neighbours n
+  JOIN keys k ON k.credit_id = n.credit_id AND k.channel = n.channel)
+SELECT a.credit_id AS credit_id_a, a.channel AS channel_a, b.credit_id AS credit_id_b, b.channel AS channel_b,
+  count(*) AS shared
+FROM tagged a JOIN tagged b ON a.phone = b.phone
+  AND (a.credit_id < b.credit_id OR (a.credit_id = b.credit_id AND a.channel < b.channel))
+  AND (a.user_id <> b.user_id OR a.channel <> b.channel)
+GROUP BY ALL HAVING count(*) >= 5"""
