@@ -111,3 +111,20 @@ def test_multi_application_flag(spark):
 def test_bureau_counts(spark):
     got = {r.report_id: (r.searches_30d, r.orgs) for r in vendor.bureau_search_counts(reports_df(spark)).collect()}
     assert got == {6: (7, 3), 7: (-1, -1), 8: (-1, -1), 9: (-1, -1)}
+
+
+def test_checkpoint_columns(spark):
+    # made-up carrier check rows for two reports
+    rows = [
+        (1, "夜间活动情况(23点-6点)", "high", "calls at night: 40%", "10"),
+        (1, "手机静默情况", None, None, "3"),
+        (1, "not a known check", "x", "y", "z"),
+        (2, "法院号码通话情况", "none", "", "0"),
+    ]
+    checks = spark.createDataFrame(rows, "report_id bigint, check string, result string, evidence string, score string")
+    out = vendor.checkpoint_columns(checks)
+    assert len(out.columns) == 1 + 3 * len(vendor.CARRIER_CHECKS) + len(vendor.SCORE_ONLY_CHECKS)
+    got = {r.report_id: r.asDict() for r in out.collect()}
+    assert got[1]["yjhdbl_check_point_cn_r"] == "high" and got[1]["yjhdbl_check_point_cn_s"] == "10"
+    assert got[1]["sjjmqk_check_point_cn_s"] == "3" and got[1]["fyhmthqk_check_point_cn_r"] is None
+    assert got[2]["fyhmthqk_check_point_cn_r"] == "none" and got[2]["yjhdbl_check_point_cn_e"] is None
