@@ -115,7 +115,7 @@ def neighbour_applications(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
     return Inputs(spark, root, as_of).nb_apps
 
 
-# Reference SQL (DuckDB, raw tables as views) restating what each job returns.
+# DuckDB SQL over the raw tables (as views) restating what each job returns; the tests compare each job with it.
 
 PHONE_NORMALIZATION_SQL = (
     f"SELECT DISTINCT other_mobile AS raw, {_q.norm('other_mobile')} AS normalized FROM call_logs"

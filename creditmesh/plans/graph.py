@@ -100,7 +100,7 @@ def approx_phone_degree(spark: SparkSession, root: str, rsd: float = 0.02) -> Da
     )
 
 
-# Reference SQL (DuckDB, raw tables as views) restating what each job returns.
+# DuckDB SQL over the raw tables (as views) restating what each job returns; the tests compare each job with it.
 RISK_SEGMENTS_SQL = _q.with_(_q.SEGMENTS) + "SELECT phone, first_loan_ts, max_overdue, segment FROM seg"
 CALL_EDGES_SQL = _q.with_(_q.EDGES) + "SELECT src, dst FROM edges"
 APPROVED_CALL_SUBGRAPH_SQL = _q.with_(_q.EDGES, _q.SEGMENTS) + f"""

@@ -248,7 +248,7 @@ def hub_phone_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, top: i
     return best.select(F.row_number().over(w).alias("position"), "phone", "apps", "accounts")
 
 
-# Reference SQL (DuckDB, raw tables as views) restating what each job returns.
+# DuckDB SQL over the raw tables (as views) restating what each job returns; the tests compare each job with it.
 _BASE = [_q.APPS, _q.CALLS, _q.BOOK, _q.ALIAS_PAIRS, _q.NEIGHBOURS, _q.SNAP]
 _KEYS = "keys AS (SELECT DISTINCT credit_id, channel, user_id, task_id, apply_ts FROM apps)"
 _OUT_IN_WINDOW = """out_calls AS (

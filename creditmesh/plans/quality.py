@@ -17,7 +17,7 @@ def call_log_quality_report(spark: SparkSession, root: str, out: str | None = No
     return quality.quality_report(t.call_logs, t.applications)
 
 
-# Reference SQL (DuckDB, raw tables as views) restating what the report returns.
+# DuckDB SQL over the raw tables (as views) restating what the report returns; the tests compare the job with it.
 CALL_LOG_QUALITY_REPORT_SQL = f"""WITH d AS (
   SELECT task_id, channel, mobile, other_mobile, direction, call_time, duration, dt, count(*) AS n
   FROM call_logs GROUP BY ALL),

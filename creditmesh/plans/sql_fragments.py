@@ -1,6 +1,6 @@
-"""Shared pieces of the DuckDB reference SQL that the tests compare the jobs with.
+"""Shared pieces of the DuckDB SQL that the tests compare the jobs with.
 
-The reference SQL restates each job's definition over the raw tables, registered
+That SQL restates each job's definition over the raw tables, registered
 as views under their table names, in plain SQL; it shares no code with the jobs.
 """
 

@@ -143,7 +143,7 @@ def training_table_full(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out
     return labelled_loans(spark, root, as_of, out)
 
 
-# Reference SQL (DuckDB, raw tables as views) restating what each job returns.
+# DuckDB SQL over the raw tables (as views) restating what each job returns; the tests compare each job with it.
 _BILLS = f"""bills AS (
   SELECT {_q.norm('mobile')} AS mobile, channel,
     CAST(sum(CAST(coalesce(b.total_amt, 0) AS DECIMAL(38, 10))) * 10000000000 AS HUGEINT) AS total_e10, count(*) AS n

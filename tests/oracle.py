@@ -1,4 +1,4 @@
-"""Comparison of a job's result with its DuckDB reference SQL over the same tables."""
+"""Comparison of a job's result with its DuckDB SQL over the same tables."""
 
 from __future__ import annotations
 
