@@ -19,6 +19,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from creditmesh.operators.cleaning import cleaned_call_columns
 
@@ -39,10 +40,13 @@ def row_key() -> F.Column:
 
 
 def _existing_keys(spark: SparkSession, target: str, since: _dt.date) -> DataFrame | None:
+    """Row keys the cleaned table holds from ``since`` on; None before the first write."""
     try:
         table = spark.read.parquet(target)
-    except Exception:
-        return None
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
     return table.where(F.col("dt") >= F.lit(since)).select("row_key")
 
 
