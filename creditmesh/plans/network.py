@@ -230,6 +230,39 @@ def shared_neighbour_pairs(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     return network.shared_neighbour_pairs(inp.neighbours, inp.apps, k)
 
 
+def ring_components(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, k: int = 5) -> DataFrame:
+    """Applicant rings: groups of applications linked by shared-neighbour pairs.
+
+    Applications are joined into one ring when a chain of pairs, each sharing at
+    least ``k`` phones, links them. Per ring: its applications and accounts, the
+    labelled loans of those applications and how many of them went bad, so a ring
+    can be judged as a whole rather than pair by pair. A ring is named by its least
+    (credit_id, channel).
+    """
+    from creditmesh.operators.graph import connected_components
+
+    inp = Inputs(spark, root, as_of)
+    pairs = network.shared_neighbour_pairs(inp.neighbours, inp.apps, k)
+    edges = pairs.select(
+        F.struct(F.col("credit_id_a").alias("credit_id"), F.col("channel_a").alias("channel")).alias("src"),
+        F.struct(F.col("credit_id_b").alias("credit_id"), F.col("channel_b").alias("channel")).alias("dst"),
+    )
+    members = connected_components(edges).select(
+        F.col("vertex.credit_id").alias("credit_id"), F.col("vertex.channel").alias("channel"),
+        F.col("component.credit_id").alias("ring_credit_id"), F.col("component.channel").alias("ring_channel"),
+    ).join(inp.apps.select(*APP_KEY, "user_id"), APP_KEY)
+    labels = inp.tables.loan_labels.dropDuplicates(["loan_id"]).select("loan_id", "label")
+    loans = inp.tables.loans.select("loan_id", "credit_id", "channel").join(labels, "loan_id")
+    per_app = loans.groupBy(*APP_KEY).agg(F.count(F.lit(1)).alias("labelled"), F.sum("label").alias("bad"))
+    rows = members.join(per_app, APP_KEY, "left")
+    return rows.groupBy("ring_credit_id", "ring_channel").agg(
+        F.count(F.lit(1)).alias("apps"),
+        F.count_distinct("user_id", "channel").alias("accounts"),
+        F.coalesce(F.sum("labelled"), F.lit(0)).cast("bigint").alias("labelled_loans"),
+        F.coalesce(F.sum("bad"), F.lit(0)).cast("bigint").alias("bad_loans"),
+    )
+
+
 def hub_phone_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, top: int = 100) -> DataFrame:
     """The phones in the most applicants' networks, with position 1 to ``top``.
 

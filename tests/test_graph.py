@@ -86,3 +86,26 @@ def test_call_edges_orientation(spark):
         ("13800000001", "13800000001"), ("13800000001", "1380000000."), ("13800000001", "13800000002"),
         ("13800000003", "13800000001"),
     ])
+
+
+def plain_components(edges):
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    vs = {v for e in edges for v in e if e[0] != e[1]}
+    return {v: min(w for w in vs if find(w) == find(v)) for v in vs}
+
+
+def test_connected_components_match_plain_python(spark):
+    for edges in small_graphs():
+        df = spark.createDataFrame(edges, "src string, dst string")
+        got = {r.vertex: r.component for r in graph.connected_components(df).collect()}
+        assert got == plain_components(edges)
