@@ -8,7 +8,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditmesh.functions import APPROVED, EXCLUDED, REPAID, carrier_valid, normalize_phone, parse_call_time
@@ -59,9 +59,17 @@ def latest_applicants(applications: DataFrame, borrowers: DataFrame, as_of) -> D
     )
     latest = latest.select(*ACCOUNT, "a.apply_ts", "a.credit_id", "a.task_id")
     with_phone = latest.join(snapshot_mobiles(borrowers, as_of), ACCOUNT).where(F.col("mobile").isNotNull())
-    w = Window.partitionBy("mobile").orderBy(F.desc("apply_ts"), F.asc("channel"), F.desc("credit_id"))
-    best = with_phone.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == 1)
-    return best.select("mobile", "user_id", "channel", "credit_id", "task_id", "apply_ts")
+    # Latest time, then channel ascending, then larger credit id: the least struct of
+    # (negated time, channel, negated credit id). One aggregate, combined map-side, so
+    # a phone shared by very many accounts never sorts in one task.
+    neg_time = -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("apply_ts"))
+    best = with_phone.groupBy("mobile").agg(
+        F.min(F.struct(
+            neg_time.alias("t"), F.col("channel"), (-F.col("credit_id")).alias("c"),
+            F.col("user_id"), F.col("credit_id"), F.col("task_id"), F.col("apply_ts"),
+        )).alias("b")
+    )
+    return best.select("mobile", "b.user_id", "b.channel", "b.credit_id", "b.task_id", "b.apply_ts")
 
 
 def application_events(applications: DataFrame, borrowers: DataFrame, as_of) -> DataFrame:
