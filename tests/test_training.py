@@ -83,3 +83,19 @@ def test_daily_features_equal_the_full_table(spark, sf001, out_dir):
     want = full.where(F.to_date("apply_ts") == F.lit(day))
     assert daily.count() > 0
     assert daily.exceptAll(want).isEmpty() and want.exceptAll(daily).isEmpty()
+
+
+def test_feature_materialization_runs_sql_and_replaces_folders(spark, sf001, out_dir):
+    sql = (
+        "SELECT channel, count(*) AS n, CAST(max(apply_ts) AS DATE) AS event_day FROM applications"
+        " WHERE CAST(apply_ts AS DATE) <= :run_date GROUP BY channel"
+    )
+    for _ in range(2):  # a rerun replaces the dated folder
+        summary = jobs.feature_materialization(
+            spark, sf001, run_date="2026-07-01", feature_queries={"apps_per_channel": sql}, out=out_dir
+        ).collect()
+    (row,) = summary
+    stored = spark.read.parquet(row.path)
+    assert row.rows == stored.count() > 0
+    want = spark.read.parquet(f"{sf001}/applications.parquet").select("channel").distinct().count()
+    assert stored.count() == want
