@@ -83,9 +83,10 @@ class Inputs:
     def nb_apps(self) -> DataFrame:
         return entities.neighbour_applications(self.neighbours, self.events)
 
-    # Shared inputs in dependency order; each stage reads only earlier stages.
+    # Inputs read by more than one feature, in dependency order; each stage reads only
+    # earlier stages. Aliases and loans are read once and are not staged.
     STAGES = [
-        "all_apps", "apps", "events", "loans", "repayments", "book", "aliases",
+        "all_apps", "apps", "events", "repayments", "book",
         "app_calls", "all_app_calls", "neighbours", "nb_repayments", "nb_apps",
     ]
 

@@ -48,13 +48,14 @@ def small_graphs():
 
 
 def test_pagerank_matches_plain_python(spark):
-    for edges in small_graphs():
+    for n, edges in enumerate(small_graphs()):
         df = spark.createDataFrame(edges, "src string, dst string")
-        got = {r.phone: r.rank for r in graph.pagerank(df, tol=1e-7).collect()}
         want = plain_pagerank(edges)
-        assert set(got) == set(want)
-        for v in want:
-            assert abs(got[v] - want[v]) <= 1e-5 * max(1.0, want[v])
+        for steps in (1, 3) if n == 0 else (1,):
+            got = {r.phone: r.rank for r in graph.pagerank(df, tol=1e-7, steps_per_action=steps).collect()}
+            assert set(got) == set(want)
+            for v in want:
+                assert abs(got[v] - want[v]) <= 1e-5 * max(1.0, want[v])
 
 
 def test_strong_components_match_plain_python(spark):
