@@ -1,11 +1,15 @@
 """Stage outputs: replace a table, write dated Parquet, JSON lines or text.
 
 Output folders default to the session's warehouse directory
-(``spark.sql.warehouse.dir``), which on a cluster is shared storage.
+(``spark.sql.warehouse.dir``), which on a cluster is shared storage. Intermediate
+results of one run go to a folder of their own under ``spark.checkpoint.dir``, so
+runs that overlap never touch each other's files.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
@@ -14,6 +18,26 @@ def warehouse_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def run_folder(spark: SparkSession, root: str | None = None) -> str:
+    """A new folder for one run's intermediate results.
+
+    It lies under ``root`` if given, else under the folder that the session names in
+    ``spark.checkpoint.dir``, which all executors share, else under the warehouse.
+    """
+    shared = root or spark.conf.get("spark.checkpoint.dir", None) or warehouse_dir(spark)
+    return f"{shared.rstrip('/')}/run-{uuid.uuid4().hex}"
+
+
+def store_stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at the new folder ``path`` and return it read back.
+
+    The stored files cut the lineage: later steps and retries start from them. The
+    schema is passed on, so an empty result can be read too.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{(root or warehouse_dir(spark)).rstrip('/')}/{name}"
 
