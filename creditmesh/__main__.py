@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 import logging
 
 from creditmesh.session import build_session
@@ -28,6 +29,13 @@ def resolve(name: str):
     return fn
 
 
+def typed(value: str, default: object) -> object:
+    """A parameter's text as the type of its default value."""
+    if isinstance(default, bool):
+        return value.lower() in ("1", "true", "yes")
+    return type(default)(value) if isinstance(default, int | float) else value
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m creditmesh")
     parser.add_argument("job", help="module.job, for example network.application_network_features")
@@ -39,8 +47,9 @@ def main(argv: list[str] | None = None) -> None:
     params = dict(p.split("=", 1) for p in args.param)
     job = resolve(args.job)
     spark = build_session(f"creditmesh {args.job}")
-    kwargs = dict(params)
-    publishes = "out" in job.__code__.co_varnames
+    accepted = inspect.signature(job).parameters
+    kwargs = {k: typed(v, accepted[k].default) if k in accepted else v for k, v in params.items()}
+    publishes = "out" in accepted
     if args.out and publishes:
         kwargs["out"] = args.out
     result = job(spark, args.root, **kwargs)

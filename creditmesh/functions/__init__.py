@@ -8,7 +8,7 @@ from creditmesh.functions.codes import (
     OUTGOING,
     REPAID,
 )
-from creditmesh.functions.numbers import digits_to_long, round_half_up_ratio, scaled_ratio
+from creditmesh.functions.numbers import round_half_up_ratio, scaled_ratio
 from creditmesh.functions.phones import (
     carrier_valid,
     digits_valid,
@@ -25,7 +25,6 @@ __all__ = [
     "OUTGOING",
     "REPAID",
     "carrier_valid",
-    "digits_to_long",
     "digits_valid",
     "epoch_millis",
     "format_seconds",

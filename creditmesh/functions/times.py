@@ -28,7 +28,7 @@ def _col(c: Column | str) -> Column:
 def parse_call_time(c: Column | str) -> Column:
     """'yyyy-MM-dd HH:mm:ss[.fraction]' text, or epoch milliseconds as digits; else null."""
     c = _col(c)
-    ms = F.when(F.length(c) <= 15, c.try_cast("bigint"))
+    ms = F.when(c.rlike(DIGITS_PATTERN), c.try_cast("bigint"))
     return (
         F.when(c.rlike(TEXT_TIME_PATTERN), c.try_cast("timestamp_ntz"))
         .when(

@@ -129,21 +129,13 @@ def repayment_events(repay_plan: DataFrame, loans: DataFrame, borrowers: DataFra
     )
 
 
-def call_partners(apps: DataFrame, cleaned_calls: DataFrame) -> DataFrame:
-    """(credit_id, channel, phone) for each call row of each app, repeats kept."""
-    calls = cleaned_calls.select("task_id", "channel", F.col("other_mobile_norm").alias("phone"))
-    return apps.select("credit_id", "channel", "task_id").join(calls, ["task_id", "channel"]).select(
-        "credit_id", "channel", "phone"
-    )
-
-
 def application_neighbours(
     apps: DataFrame, partners: DataFrame, book: DataFrame, aliases: DataFrame
 ) -> DataFrame:
     """Each application's first-degree phone network.
 
     ``partners`` holds (credit_id, channel, phone) per call row of the app, any
-    direction or time (see ``call_partners``). Adds the address-book phones of the
+    direction or time. Adds the address-book phones of the
     account and the alias phones of the carrier-valid numbers among both. The
     applicant's own phone is kept. The alias table has one row per phone, so the
     join stays linear even for a hub number that sits in most networks (AQE splits

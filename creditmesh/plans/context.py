@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from creditmesh.functions.codes import DEFAULT_AS_OF
 from creditmesh.operators import cleaning, entities, network
+from creditmesh.sources.stages import run_folder, store_stage
 from creditmesh.sources.tables import TableSet
 from creditmesh.sources.warehouse import as_date
 
@@ -90,21 +91,15 @@ class Inputs:
         "app_calls", "all_app_calls", "neighbours", "nb_repayments", "nb_apps",
     ]
 
-    def stage(self, out: str | None = None, prefix: str = "stage") -> "Inputs":
-        """Write every shared input once as a Parquet stage and read it back.
+    def stage(self) -> "Inputs":
+        """Write every shared input once, to a folder of this run, and read it back.
 
         Each raw table is then scanned once per run however many features use it,
         and a lost executor recomputes from the stages rather than the raw tables.
         """
-        from creditmesh.sources.stages import replace_table
-
-        written: dict[int, DataFrame] = {}
+        folder = run_folder(self.spark)
+        same = {"apps": "all_apps", "all_app_calls": "app_calls"} if self.apply_day is None else {}
         for name in self.STAGES:
-            df = getattr(self, name)
-            if id(df) in written:
-                setattr(self, name, written[id(df)])
-                continue
-            stored = replace_table(df, f"{prefix}_{name}", out)
-            written[id(df)] = stored
+            stored = getattr(self, same[name]) if name in same else store_stage(getattr(self, name), f"{folder}/{name}")
             setattr(self, name, stored)
         return self

@@ -82,16 +82,17 @@ def component_risk_profile(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
     )
 
 
-def approx_phone_degree(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
+def approx_phone_degree(spark: SparkSession, root: str, lg_k: int = 12) -> DataFrame:
     """Sketched distinct callers and callees of every phone, without de-duplicating edges.
 
-    HyperLogLog buffers merge map-side, so a hub number costs one sketch per task.
+    Sketches merge map-side, so a hub number costs one sketch per task. A sketch holds
+    small sets as lists, so low degrees are all but exact.
     """
     from creditmesh.functions import loose_valid
 
     rows = graph.oriented_calls(TableSet(spark, root).call_logs).where(loose_valid("src") & loose_valid("dst"))
-    indeg = rows.groupBy(F.col("dst").alias("phone")).agg(F.approx_count_distinct("src", rsd).alias("in_degree"))
-    outdeg = rows.groupBy(F.col("src").alias("phone")).agg(F.approx_count_distinct("dst", rsd).alias("out_degree"))
+    indeg = rows.groupBy(F.col("dst").alias("phone")).agg(F.hll_sketch_estimate(F.hll_sketch_agg("src", lg_k)).alias("in_degree"))
+    outdeg = rows.groupBy(F.col("src").alias("phone")).agg(F.hll_sketch_estimate(F.hll_sketch_agg("dst", lg_k)).alias("out_degree"))
     both = indeg.join(outdeg, "phone", "full")
     return both.select(
         "phone",

@@ -144,7 +144,7 @@ def application_network_features(
     every raw table is scanned once, nothing is computed twice, and a lost executor
     recomputes from stored files rather than from the raw tables.
     """
-    inp = Inputs(spark, root, as_of).stage(out)
+    inp = Inputs(spark, root, as_of).stage()
     return replace_table(network_features(inp), "application_network_features", out)
 
 
@@ -161,7 +161,7 @@ def daily_application_features(
     inp = Inputs(spark, root, as_of)
     if apply_day is None:
         apply_day = inp.all_apps.agg(F.max(F.to_date("apply_ts"))).first()[0]
-    day_inp = Inputs(spark, root, as_of, apply_day=apply_day).stage(out, prefix="daily_stage")
+    day_inp = Inputs(spark, root, as_of, apply_day=apply_day).stage()
     rows = network_features(day_inp).withColumn("apply_day", F.to_date("apply_ts"))
     path = table_path(spark, "daily_application_features", out)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("apply_day").parquet(path)

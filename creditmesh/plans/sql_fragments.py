@@ -16,7 +16,7 @@ def parse_time(x: str) -> str:
     return (
         f"CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?')"
         f" THEN try_cast({x} AS TIMESTAMP)"
-        f" WHEN regexp_full_match({x}, '[0-9]+') AND length({x}) <= 15 AND try_cast({x} AS BIGINT) <= 253402300799999"
+        f" WHEN regexp_full_match({x}, '[0-9]+') AND try_cast({x} AS BIGINT) <= 253402300799999"
         f" THEN epoch_ms(try_cast({x} AS BIGINT)) END"
     )
 

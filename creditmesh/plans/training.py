@@ -58,9 +58,10 @@ def append_daily_increment(
 ) -> DataFrame:
     """Form today's training table from yesterday's plus the loans of ``run_date``.
 
-    Yesterday's dated folder is read when it exists and is built from the loans
-    before ``run_date`` only when it does not; it is never rewritten. The day's
-    output folder is replaced on rerun. Defaults to the latest loan day.
+    Nothing is written when either side is empty: that is an error. Yesterday's dated
+    folder is used if it holds exactly the labelled loans before ``run_date``; otherwise
+    those loans are taken, and the folder stays as it is. The day's output folder is
+    replaced on rerun. Defaults to the latest loan day.
     """
     inp = Inputs(spark, root, as_of)
     labelled = _labelled(inp, out)
@@ -71,12 +72,15 @@ def append_daily_increment(
     prev_day = d - _dt.timedelta(days=1)
     base = table_path(spark, "training_table", out)
     prev_path = f"{base}/run_date={prev_day.isoformat()}"
+    before, increment = labelled.where(day < F.lit(d)), labelled.where(day == F.lit(d))
+    if before.isEmpty() or increment.isEmpty():
+        raise training.EmptyInputError(f"no labelled loans {'before' if before.isEmpty() else 'on'} {d}")
     try:
         previous = read_stage(spark, prev_path)
+        if not training.same_rows(previous, before):
+            previous = before
     except FileNotFoundError:
-        write_parquet(labelled.where(day < F.lit(d)), prev_path)
-        previous = read_stage(spark, prev_path)
-    increment = labelled.where(day == F.lit(d))
+        previous = before
     today = training.append_increment(previous, increment)
     today_path = f"{base}/run_date={d.isoformat()}"
     today.write.mode("overwrite").parquet(today_path)
@@ -117,7 +121,7 @@ def feature_materialization(
     incremental mode only rows whose ``event_day`` is the run date are written.
     Returns one row per feature with its folder and the rows written.
     """
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root, run_date)
     d = as_date(run_date)
     queries = feature_queries or default_feature_queries()
     written = []
@@ -183,7 +187,7 @@ def model_sample(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str |
     account = ["user_id", "channel"]
     slots = cleaning.consolidate_contact_slots(t.contact_slots)
     present_slots = sum(F.col(c).isNotNull().cast("int") for c in cleaning.SLOT_COLUMNS).alias("present_slots")
-    first_due = inp.repayments.select("loan_id", "due_day")
+    first_due = t.repay_plan.groupBy("loan_id").agg(F.min("due_day").alias("due_day"))
     sample = (
         loans.join(net, ["credit_id", "channel"])
         .join(vendor.average_phone_bill(t.carrier_reports, t.borrowers, as_of), account, "left")

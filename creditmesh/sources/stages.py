@@ -8,6 +8,7 @@ runs that overlap never touch each other's files.
 
 from __future__ import annotations
 
+import datetime
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,18 +44,21 @@ def table_path(spark: SparkSession, name: str, root: str | None = None) -> str:
 
 
 def replace_table(df: DataFrame, name: str, root: str | None = None, partition_by=None) -> DataFrame:
-    """Write ``df`` as the new version of table ``name`` and return the table read back.
+    """Write ``df`` as the new version of table ``name`` and return that version read back.
 
+    Each version has its own folder, ``<name>/version=<UTC time>-<id>``, and the last one
+    by name is current. A version that another run is still reading stays as it is.
     Reading the written table back cuts the lineage: later steps and retries start
     from stored files, not from a recomputation of the whole plan.
     """
     spark = df.sparkSession
-    path = table_path(spark, name, root)
-    writer = df.write.mode("overwrite")
+    now = datetime.datetime.now(datetime.UTC).strftime("%Y%m%dT%H%M%S%f")
+    path = f"{table_path(spark, name, root)}/version={now}-{uuid.uuid4().hex[:8]}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> bool:
@@ -73,14 +77,11 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     return True
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> bool:
-    """The same as ``write_parquet``, as JSON lines."""
+def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Append or overwrite JSON lines at ``path``; an empty input replaces the old lines too."""
     if mode not in ("overwrite", "append"):
         raise ValueError(f"unsupported write mode {mode!r}")
-    if df.isEmpty():
-        return False
     df.write.mode(mode).json(path)
-    return True
 
 
 def write_text(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> None:

@@ -64,6 +64,11 @@ def _phone_list(c):
     ).otherwise(F.split(inner, ",", -1))
 
 
+def _present(c):
+    """A field's text; a blank field is null."""
+    return F.when(F.trim(c) != "", c)
+
+
 def parse_packed_profiles(lines: DataFrame) -> DataFrame:
     """Packed profile lines to nested rows.
 
@@ -77,8 +82,8 @@ def parse_packed_profiles(lines: DataFrame) -> DataFrame:
         (F.col("s")[1] == "NULL") | (triples_text == ""), F.array().cast("array<string>")
     ).otherwise(F.split(triples_text, r"\),\(", -1))
     calls = F.transform(triples, lambda t: F.struct(
-        F.split(t, ";", -1)[0].alias("other_mobile"),
-        F.split(t, ";", -1)[1].alias("direction"),
+        _present(F.get(F.split(t, ";", -1), 0)).alias("other_mobile"),
+        _present(F.get(F.split(t, ";", -1), 1)).alias("direction"),
         F.get(F.split(t, ";", -1), 2).try_cast("timestamp_ntz").alias("call_ts"),
     ))
     return parts.where(F.size(ids) == 3).select(

@@ -82,3 +82,11 @@ def test_half_up_ratio_is_exact(spark):
     df = spark.createDataFrame([(a, b) for a, b, _ in rows], "a long, b long")
     got = [r.v for r in df.select(round_half_up_ratio("a", "b", 2).alias("v")).collect()]
     assert got == [e for _, _, e in rows]
+
+
+def test_epoch_digits_may_have_leading_zeros(spark):
+    from creditmesh.functions.times import parse_call_time
+
+    df = spark.createDataFrame([("0001736076559000",), ("1736076559000",), ("9" * 30,)], "t string")
+    got = [r[0] for r in df.select(parse_call_time("t")).collect()]
+    assert got[0] == got[1] and got[0] is not None and got[2] is None

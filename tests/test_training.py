@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from creditmesh.operators import training
 from creditmesh.plans import training as jobs
-from creditmesh.sources.stages import MissingStageError, read_stage, write_parquet
+from creditmesh.sources.stages import MissingStageError, read_stage, replace_table, write_json, write_parquet
 
 
 def test_merge_full_outer_with_key_change(spark):
@@ -99,3 +99,37 @@ def test_feature_materialization_runs_sql_and_replaces_folders(spark, sf001, out
     assert row.rows == stored.count() > 0
     want = spark.read.parquet(f"{sf001}/applications.parquet").select("channel").distinct().count()
     assert stored.count() == want
+
+
+def test_merging_ten_tables_reads_each_once(spark, out_dir):
+    tables = []
+    for i in range(10):
+        path = f"{out_dir}/t{i}"
+        spark.createDataFrame([(1, i), (None, i), (None, i), (i + 2, i)], f"k long, c{i} long").write.parquet(path)
+        tables.append((spark.read.parquet(path), ["k"]))
+    merged = training.merge_features(tables)
+    assert merged._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet") == 10
+    rows = merged.collect()
+    assert sum(r.k is None for r in rows) == 20 and len(rows) == 31
+    assert [r for r in rows if r.k == 1][0][1:] == tuple(range(10))
+
+
+def test_empty_json_replaces_the_old_lines(spark, out_dir):
+    df = spark.createDataFrame([(1,)], "x long")
+    write_json(df, f"{out_dir}/j")
+    write_json(df.limit(0), f"{out_dir}/j")
+    assert spark.read.schema("x long").json(f"{out_dir}/j").isEmpty()
+
+
+def test_a_new_table_version_leaves_the_old_one_readable(spark, out_dir):
+    old = replace_table(spark.range(3), "t", out_dir)
+    new = replace_table(spark.range(5), "t", out_dir)
+    assert (old.count(), new.count()) == (3, 5)
+    assert replace_table(spark.range(0), "t", out_dir).isEmpty()
+
+
+def test_empty_increment_writes_nothing(spark, sf001, out_dir):
+    with pytest.raises(training.EmptyInputError):
+        jobs.append_daily_increment(spark, sf001, run_date="1999-01-01", out=out_dir)
+    with pytest.raises(MissingStageError):
+        read_stage(spark, f"{out_dir}/training_table")
