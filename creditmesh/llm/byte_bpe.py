@@ -16,9 +16,9 @@ import base64
 import os
 import struct
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words kept with their ids by each Python worker, and the longest word kept. They bound
 #: memory only: a word that is not kept is encoded again.
-CACHED_WORDS, CACHED_LENGTH = 400_000, 48
+CACHED_WORDS, CACHED_LENGTH = 200_000, 48
+#: Rows of an Arrow batch that are Python objects at a time.
+SLICE_ROWS = 1000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -107,9 +109,6 @@ class ByteBpe:
     """Encodes text to packed ids (little-endian unsigned 32-bit) and decodes them."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        from sentencepiece import SentencePieceProcessor
-
-        self.model = SentencePieceProcessor(model_proto=sentencepiece_model(ranks))
         self.ranks = ranks
         self.tokens = sorted(ranks, key=ranks.__getitem__)
         self.to_characters = dict(enumerate(byte_alphabet()))
@@ -118,6 +117,13 @@ class ByteBpe:
         self.first = _Words(self.pieces)
         self.spaced = _Words(lambda words: self.pieces([" " + w for w in words]))
 
+    @cached_property
+    def model(self):
+        """The sentencepiece processor; only encoding needs it."""
+        from sentencepiece import SentencePieceProcessor
+
+        return SentencePieceProcessor(model_proto=sentencepiece_model(self.ranks))
+
     def pieces(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, every pre-token encoded alone.
 
@@ -191,14 +197,21 @@ def rank_file(name: str = "byte_bpe_multi_50k.tiktoken") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _convert(values: pa.Array, convert: Callable[[list], list[bytes]]) -> pa.Array:
+    """Apply ``convert`` to an Arrow array, one slice of rows after the other."""
+    slices = range(0, len(values), SLICE_ROWS)
+    parts = [pa.array(convert(values.slice(i, SLICE_ROWS).to_pylist()), pa.binary()) for i in slices]
+    return pa.concat_arrays([pa.array([], pa.binary()), *parts])
+
+
 def encode_column(text: str, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Column:
     """Packed token ids (binary) of a text column; null counts as an empty text."""
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _coder(ranks_path, pattern)
         for texts in batches:
-            yield pd.Series(coder.encode_all([t or "" for t in texts]), dtype=object)
+            yield _convert(texts, lambda rows: coder.encode_all([t or "" for t in rows]))
 
     return encode(F.col(text))
 
@@ -206,11 +219,11 @@ def encode_column(text: str, ranks_path: str, pattern: str = SPLIT_PATTERN) -> C
 def decode_column(ids: str, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Column:
     """The bytes (binary) that packed token ids stand for; null counts as no ids."""
 
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _coder(ranks_path, pattern)
         for packed in batches:
-            yield pd.Series([coder.decode(bytes(x or b"")) for x in packed], dtype=object)
+            yield _convert(packed, lambda rows: [coder.decode(x or b"") for x in rows])
 
     return decode(F.col(ids))
 
