@@ -16,7 +16,7 @@ import logging
 
 from creditmesh.session import build_session
 
-MODULES = ["entities", "network", "vendor", "reports", "graph", "training", "quality"]
+MODULES = ["entities", "network", "vendor", "reports", "graph", "portfolio", "training", "quality"]
 
 
 def resolve(name: str):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditmesh.functions import CRAWL_SUCCESS, normalize_phone
+from creditmesh.operators.cleaning import present
 from creditmesh.sources.warehouse import as_date, read_snapshot
 
 ACCOUNT = ["user_id", "channel"]
@@ -25,56 +26,37 @@ DEFAULT_BLACK_INFO_KEYS = [
 MULTI_APPLICATION_RULES = ["900101", "900102", "900103"]
 
 
-# Carrier-report behaviour checks: (column prefix, check name as printed in the report).
-# Each check becomes <prefix>_r, <prefix>_e and <prefix>_s (result, evidence, score);
-# the last two checks carry a score column only.
+# Behaviour checks of the carrier reports, by name; the last two carry a score only.
 CARRIER_CHECKS = [
-    ("yjhdbl_check_point_cn", "夜间活动情况(23点-6点)"),
-    ("amdhthqk_check_point_cn", "澳门电话通话情况"),
-    ("_110_check_point_cn", "110话通话情况"),
-    ("_120_check_point_cn", "120话通话情况"),
-    ("lshmthqk_check_point_cn", "律师号码通话情况"),
-    ("fyhmthqk_check_point_cn", "法院号码通话情况"),
-    ("dklhmlxqk_check_point_cn", "贷款类号码联系情况"),
-    ("yhlhmlxqk_check_point_cn", "银行类号码联系情况"),
-    ("xyklhmlxqk_check_point_cn", "信用卡类号码联系情况"),
-    ("jzdbddzzdszsysc_check_point_cn", "居住地本地（省份）地址在电商中使用时长"),
-    ("ztdssyqk_check_point_cn", "总体电商使用情况"),
-    ("sqrbrdssyqk_check_point_cn", "申请人本人电商使用情况"),
-    ("xnspgmqk_check_point_cn", "虚拟商品购买情况"),
-    ("cpgmqk_check_point_cn", "彩票购买情况"),
-    ("sqrbrdzbhqk_check_point_cn", "申请人本人地址变化情况"),
-]
-SCORE_ONLY_CHECKS = [
-    ("sjjmqk_check_point_cn", "手机静默情况"),
-    ("contact_credit_card_check_point", "contact_credit_card"),
+    "night_activity", "overseas_calls", "police_calls", "ambulance_calls", "lawyer_calls", "court_calls", "lender_calls",
+    "bank_calls", "card_issuer_calls", "shop_address_age", "shop_use", "own_shop_use", "virtual_goods",
+    "lottery_purchases", "address_changes",
 ]
+SCORE_ONLY_CHECKS = ["phone_silence", "contact_credit_card"]
 
 
-def checkpoint_columns(checks: DataFrame, key: str = "report_id") -> DataFrame:
-    """Carrier behaviour checks, one row per (report, check), as one wide row per report.
+def checkpoint_columns(
+    carrier_checks: DataFrame, checks: list[str] = CARRIER_CHECKS, score_only: list[str] = SCORE_ONLY_CHECKS
+) -> DataFrame:
+    """One row per report with columns for the result, evidence and score of each named check.
 
-    ``checks`` holds ``key``, ``check`` (the check name), ``result``, ``evidence`` and
-    ``score``. The catalogue of names is a fixed literal table, so the lookup is a
-    broadcast join of a bounded table; the pivot has fixed values, so Spark needs no
-    extra pass to find them. A repeated check keeps its largest values.
+    Blank texts and 'NULL' are null. Of a repeated check the entry with the highest score
+    counts. Each report is read on its own, so nothing is shuffled.
     """
-    spark = checks.sparkSession
-    catalogue = spark.createDataFrame(
-        [(name, prefix, False) for prefix, name in CARRIER_CHECKS]
-        + [(name, prefix, True) for prefix, name in SCORE_ONLY_CHECKS],
-        "check string, prefix string, score_only boolean",
-    )
-    named = checks.join(F.broadcast(catalogue), "check")
-    prefixes = [p for p, _ in CARRIER_CHECKS] + [p for p, _ in SCORE_ONLY_CHECKS]
-    wide = named.groupBy(key).pivot("prefix", prefixes).agg(
-        F.max("result").alias("r"), F.max("evidence").alias("e"), F.max("score").alias("s")
-    )
-    cols = [F.col(key)]
-    for p, _ in CARRIER_CHECKS:
-        cols += [F.col(f"{p}_r"), F.col(f"{p}_e"), F.col(f"{p}_s")]
-    cols += [F.col(f"{p}_s") for p, _ in SCORE_ONLY_CHECKS]
-    return wide.select(*cols)
+
+    def text(c):
+        return F.when(present(c), c)
+
+    def entry(name: str):
+        named = F.filter("checks", lambda c: c["name"] == name)
+        return F.array_max(F.transform(named, lambda c: F.struct(
+            c["score"].alias("score"), text(c["result"]).alias("result"), text(c["evidence"]).alias("evidence")
+        )))
+
+    found = carrier_checks.select("report_id", *[entry(name).alias(name) for name in [*checks, *score_only]])
+    wanted = [(name, part) for name in checks for part in ("result", "evidence", "score")]
+    wanted += [(name, "score") for name in score_only]
+    return found.select("report_id", *[F.col(name)[part].alias(f"{name}_{part}") for name, part in wanted])
 
 
 def _account_phones(borrowers: DataFrame, as_of) -> DataFrame:

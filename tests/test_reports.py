@@ -114,17 +114,20 @@ def test_bureau_counts(spark):
 
 
 def test_checkpoint_columns(spark):
-    # made-up carrier check rows for two reports
+    # made-up carrier checks of three reports
     rows = [
-        (1, "夜间活动情况(23点-6点)", "high", "calls at night: 40%", "10"),
-        (1, "手机静默情况", None, None, "3"),
-        (1, "not a known check", "x", "y", "z"),
-        (2, "法院号码通话情况", "none", "", "0"),
+        (1, [("night_activity", "some", "12 calls", 10), ("night_activity", "often", "40 calls", 30),
+             ("phone_silence", None, None, 3), ("unknown", "x", "y", 1)]),
+        (2, [("court_calls", "NULL", " ", None), None]),
+        (3, None),
     ]
-    checks = spark.createDataFrame(rows, "report_id bigint, check string, result string, evidence string, score string")
-    out = vendor.checkpoint_columns(checks)
+    entry = "struct<name: string, result: string, evidence: string, score: int>"
+    out = vendor.checkpoint_columns(spark.createDataFrame(rows, f"report_id bigint, checks array<{entry}>"))
     assert len(out.columns) == 1 + 3 * len(vendor.CARRIER_CHECKS) + len(vendor.SCORE_ONLY_CHECKS)
-    got = {r.report_id: r.asDict() for r in out.collect()}
-    assert got[1]["yjhdbl_check_point_cn_r"] == "high" and got[1]["yjhdbl_check_point_cn_s"] == "10"
-    assert got[1]["sjjmqk_check_point_cn_s"] == "3" and got[1]["fyhmthqk_check_point_cn_r"] is None
-    assert got[2]["fyhmthqk_check_point_cn_r"] == "none" and got[2]["yjhdbl_check_point_cn_e"] is None
+    got = {r.report_id: {k: v for k, v in r.asDict().items() if v is not None} for r in out.collect()}
+    assert got == {
+        1: {"report_id": 1, "night_activity_result": "often", "night_activity_evidence": "40 calls",
+            "night_activity_score": 30, "phone_silence_score": 3},
+        2: {"report_id": 2},
+        3: {"report_id": 3},
+    }
