@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditmesh.functions import APPROVED, round_half_up_ratio, scaled_ratio
+from creditmesh.functions.codes import REPAID
 
 APP_KEY = ["credit_id", "channel"]
 US_PER_DAY = 86_400 * 1_000_000
@@ -137,7 +138,36 @@ def neighbour_overdue_rate(
     more accounts, 0.0 for fewer, NULL for none. Overdue days come from the latest
     snapshot and may postdate t.
     """
-    rows = _repayments_by_t(apps, nb_repayments)
+    return _overdue_share(apps, _repayments_by_t(apps, nb_repayments), "overdue_rate", over, min_users)
+
+
+def neighbour_overdue_rate_as_of(
+    apps: DataFrame, neighbours: DataFrame, loans: DataFrame, history: DataFrame, over: int = 7, min_users: int = 4
+) -> DataFrame:
+    """The same share as repayments stood at the end of the day before t.
+
+    A loan's state is worked out once for each day on which an application asks for it,
+    from the instalment rows dated up to that day; later rows change nothing.
+    """
+    day = F.date_sub(F.to_date("apply_ts"), 1)
+    subjects = apps.select(*APP_KEY, "apply_ts", day.alias("day")).join(neighbours.select(*APP_KEY, "phone"), APP_KEY)
+    borrowed = loans.select(
+        "loan_id", F.col("user_id").alias("nb_user_id"), F.col("channel").alias("nb_channel"), "loan_ts",
+        F.col("mobile").alias("phone"),
+    )
+    pairs = subjects.join(borrowed, "phone").where(F.col("loan_ts") <= F.col("apply_ts"))
+    latest = F.max_by(F.struct("due_day", "status", "overdue_days"), "dt").alias("s")
+    states = pairs.select("loan_id", "day").distinct().join(history.drop("channel"), "loan_id").where("dt <= day")
+    counted = states.groupBy("loan_id", "day", "plan_id").agg(latest).select("loan_id", "day", "s.*").where(
+        (F.col("due_day") <= F.col("day")) | (F.col("status") == REPAID)
+    )
+    # The least of these is the earliest due day with its largest known delay.
+    first_due = F.min(F.struct("due_day", F.col("overdue_days").isNull(), (-F.col("overdue_days")).alias("ahead")))
+    known = counted.groupBy("loan_id", "day").agg((-first_due["ahead"]).alias("overdue_days"))
+    return _overdue_share(apps, pairs.join(known, ["loan_id", "day"]), "overdue_rate_as_of", over, min_users)
+
+
+def _overdue_share(apps: DataFrame, rows: DataFrame, name: str, over: int, min_users: int) -> DataFrame:
     per_account = rows.groupBy(*APP_KEY, "nb_user_id", "nb_channel").agg(F.max("overdue_days").alias("worst"))
     per_app = per_account.groupBy(*APP_KEY).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("worst") > over).alias("bad")
@@ -146,7 +176,7 @@ def neighbour_overdue_rate(
         F.when(F.col("n") >= min_users, round_half_up_ratio("bad", "n", 2))
         .when(F.col("n") >= 1, F.lit(0.0))
     )
-    return _with_apps(apps, per_app.select(*APP_KEY, rate.alias("overdue_rate")), ["overdue_rate"])
+    return _with_apps(apps, per_app.select(*APP_KEY, rate.alias(name)), [name])
 
 
 def neighbour_max_overdue(apps: DataFrame, nb_repayments: DataFrame) -> DataFrame:

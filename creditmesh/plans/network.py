@@ -52,6 +52,12 @@ def neighbour_overdue_rate(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
     return network.neighbour_overdue_rate(inp.apps, inp.nb_repayments)
 
 
+def neighbour_overdue_rate_as_of(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The overdue share among neighbours as known the day before applying, free of later outcomes."""
+    inp = Inputs(spark, root, as_of)
+    return network.neighbour_overdue_rate_as_of(inp.apps, inp.neighbours, inp.loans, inp.tables.repay_history)
+
+
 def neighbour_max_overdue(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Worst overdue among neighbour loans created by the application time."""
     inp = Inputs(spark, root, as_of)
@@ -338,6 +344,24 @@ SELECT k.credit_id, k.channel,
   CASE WHEN n >= 4 THEN {_q.ratio('bad', 'n', 2)} WHEN n >= 1 THEN 0.0 END AS overdue_rate
 FROM keys k LEFT JOIN per_app p USING (credit_id, channel)"""
 
+NEIGHBOUR_OVERDUE_RATE_AS_OF_SQL = _q.with_(_q.SNAP, _q.APPS, _q.CALLS, _q.BOOK, _q.ALIAS_PAIRS, _q.NEIGHBOURS) + f"""
+, a AS (SELECT credit_id, channel, min(apply_ts) AS t FROM apps GROUP BY ALL),
+pairs AS (
+  SELECT DISTINCT a.credit_id, a.channel, CAST(a.t AS DATE) - 1 AS d, l.loan_id, l.user_id, l.channel AS lender
+  FROM a JOIN neighbours n ON n.credit_id = a.credit_id AND n.channel = a.channel JOIN snap s ON s.mobile = n.phone
+  JOIN loans l ON l.user_id = s.user_id AND l.channel = s.channel AND l.loan_ts <= a.t),
+states AS (
+  SELECT p.credit_id, p.channel, p.user_id, p.lender, p.d, p.loan_id, h.due_day, h.status, h.overdue_days
+  FROM pairs p JOIN repay_history h ON h.loan_id = p.loan_id AND h.dt <= p.d
+  QUALIFY row_number() OVER (PARTITION BY p.credit_id, p.channel, h.plan_id ORDER BY h.dt DESC) = 1),
+first_due AS (
+  SELECT * FROM states WHERE due_day <= d OR status = '002005002'
+  QUALIFY rank() OVER (PARTITION BY credit_id, channel, loan_id ORDER BY due_day) = 1),
+accounts AS (SELECT credit_id, channel, user_id, lender, max(overdue_days) AS worst FROM first_due GROUP BY ALL),
+shares AS (SELECT credit_id, channel, count(*) AS n, count(*) FILTER (worst > 7) AS bad FROM accounts GROUP BY ALL)
+SELECT a.credit_id, a.channel, CASE WHEN n >= 4 THEN {_q.ratio('bad', 'n', 2)} WHEN n >= 1 THEN 0.0 END AS overdue_rate_as_of
+FROM a LEFT JOIN shares USING (credit_id, channel)"""
+
 NEIGHBOUR_MAX_OVERDUE_SQL = _q.with_(*_NB_REPAY_BASE) + """
 SELECT k.credit_id, k.channel, max(CASE WHEN r.loan_id IS NOT NULL THEN greatest(r.overdue_days, 0) END) AS max_overdue
 FROM keys k
