@@ -147,6 +147,79 @@ def training_table_full(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out
     return labelled_loans(spark, root, as_of, out)
 
 
+def _latest_reports(loans: DataFrame, reports: DataFrame, vendor_name: str) -> DataFrame:
+    """Per loan, the ``report_id`` of its account's latest reply of a vendor by the loan time."""
+    replies = reports.where(F.col("vendor") == vendor_name).select("user_id", "channel", "report_id", "received_ts")
+    known = loans.join(replies, ["user_id", "channel"]).where(F.col("received_ts") <= F.col("loan_ts"))
+    latest = F.max(F.struct("received_ts", "report_id"))["report_id"]
+    return known.groupBy("loan_id", "channel").agg(latest.alias("report_id"))
+
+
+def training_features(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> dict[str, DataFrame]:
+    """The feature families of the model, each stored as the day's new table and read back.
+
+    Network features have one row per application, carrier features one per account,
+    fraud and bureau features one per loan.
+    """
+    from creditmesh.operators import network, reports
+    from creditmesh.plans.network import network_features
+
+    inp = Inputs(spark, root, as_of).stage()
+    t = inp.tables
+    account, loan = ["user_id", "channel"], ["loan_id", "channel"]
+    loans = t.loans.select("loan_id", "user_id", "channel", "loan_ts")
+    known_rate = network.neighbour_overdue_rate_as_of(inp.apps, inp.neighbours, inp.loans, t.repay_history)
+    carrier = [
+        vendor.average_phone_bill(t.carrier_reports, t.borrowers, as_of),
+        vendor.carrier_blacklist_contacts(t.carrier_reports, t.borrowers, as_of),
+        vendor.phone_tenure_days(t.carrier_crawls, t.borrowers, as_of),
+        vendor.emergency_contact_reuse(t.emergency_contacts),
+    ]
+    rules = reports.flatten_reports(t.risk_reports).groupBy("report_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("feature", "value"))).alias("fraud_features")
+    )
+    no_rules = F.create_map().cast("map<string, string>")
+    fraud = _latest_reports(loans, t.risk_reports, "fraud").join(
+        vendor.multi_application_flag(t.risk_reports).select("report_id", "flag"), "report_id"
+    ).join(rules, "report_id", "left").select(*loan, "flag", F.coalesce("fraud_features", no_rules).alias("fraud_features"))
+    bureau = _latest_reports(loans, t.risk_reports, "bureau").join(
+        vendor.bureau_search_counts(t.risk_reports).select("report_id", "searches_30d", "orgs"), "report_id"
+    ).drop("report_id")
+    families = {
+        "network": network_features(inp).join(known_rate, ["credit_id", "channel"], "left"),
+        "carrier": training.merge_features([(df, account) for df in carrier]),
+        "fraud": fraud,
+        "bureau": bureau,
+    }
+    day = as_date(as_of).isoformat()
+    return {name: replace_table(df, f"features_{name}/run_date={day}", out) for name, df in families.items()}
+
+
+def training_table_all_features(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Every labelled loan with the features of all families, merged from their stored tables.
+
+    Writes a new version of the day's training table. Loans without features stay.
+    """
+    stored = training_features(spark, root, as_of, out)
+    t = Inputs(spark, root, as_of).tables
+    loan = ["loan_id", "channel"]
+    labels = t.loan_labels.select(*loan, "label").dropDuplicates(loan)
+    merged = (
+        t.loans.select(*loan, "user_id", "credit_id", "loan_ts").join(labels, loan)
+        .join(stored["network"].drop("user_id"), ["credit_id", "channel"], "left")
+        .join(stored["carrier"], ["user_id", "channel"], "left")
+        .join(stored["fraud"], loan, "left")
+        .join(stored["bureau"], loan, "left")
+    )
+    table = merged.select(
+        *loan, "loan_ts", "label", "outgoing_monthly_avg", "stable_contacts", "book_contacts", "neighbours_applied_7d",
+        "neighbours_funded_30d", "overdue_rate", "overdue_rate_as_of", "max_overdue", "overlap_max_overdue",
+        "relative_rate", F.col("second_degree_max_overdue").alias("second_degree"), "avg_bill", "blacklist_contacts",
+        "tenure_days", "reuse", "flag", "fraud_features", "searches_30d", "orgs",
+    )
+    return replace_table(table, f"training_table_all_features/run_date={as_date(as_of).isoformat()}", out)
+
+
 # DuckDB SQL over the raw tables (as views) restating what each job returns; the tests compare each job with it.
 _BILLS = f"""bills AS (
   SELECT {_q.norm('mobile')} AS mobile, channel,

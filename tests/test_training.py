@@ -1,8 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from creditmesh.operators import training
+from creditmesh.operators import training, vendor
+from creditmesh.plans import network
 from creditmesh.plans import training as jobs
+from creditmesh.plans import vendor as vendor_jobs
 from creditmesh.sources.stages import MissingStageError, read_stage, replace_table, write_json, write_parquet
 
 
@@ -133,3 +135,34 @@ def test_empty_increment_writes_nothing(spark, sf001, out_dir):
         jobs.append_daily_increment(spark, sf001, run_date="1999-01-01", out=out_dir)
     with pytest.raises(MissingStageError):
         read_stage(spark, f"{out_dir}/training_table")
+
+
+def test_training_table_joins_all_feature_families(spark, sf001, out_dir):
+    got = jobs.training_table_all_features(spark, sf001, out=out_dir)
+    tables = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("loans", "loan_labels", "risk_reports")}
+    loans = {(r.loan_id, r.channel): r for r in tables["loans"].collect()}
+    rows = {(r.loan_id, r.channel): r for r in got.collect()}
+    assert rows.keys() == {(r.loan_id, r.channel) for r in tables["loan_labels"].collect()} & loans.keys()
+    assert len(rows) == got.count()
+
+    latest = {}
+    for r in tables["risk_reports"].orderBy("received_ts", "report_id").collect():
+        latest.setdefault((r.vendor, r.user_id, r.channel), []).append((r.received_ts, r.report_id))
+    flags = {r.report_id: r.flag for r in vendor.multi_application_flag(tables["risk_reports"]).collect()}
+    orgs = {r.report_id: r.orgs for r in vendor.bureau_search_counts(tables["risk_reports"]).collect()}
+    rate = {(r.credit_id, r.channel): r.overdue_rate_as_of for r in network.neighbour_overdue_rate_as_of(spark, sf001).collect()}
+    bills = {(r.user_id, r.channel): r.avg_bill for r in vendor_jobs.average_phone_bill(spark, sf001).collect()}
+    for key, row in rows.items():
+        loan = loans[key]
+
+        def known(source, values, loan=loan):
+            ids = [i for ts, i in latest.get((source, loan.user_id, loan.channel), []) if ts <= loan.loan_ts]
+            return values[ids[-1]] if ids else None
+
+        assert row.flag == known("fraud", flags) and row.orgs == known("bureau", orgs)
+        assert (row.fraud_features is None) == (row.flag is None)
+        assert row.overdue_rate_as_of == rate.get((loan.credit_id, loan.channel))
+        assert row.avg_bill == bills.get((loan.user_id, loan.channel))
+    for column in ("flag", "orgs", "overdue_rate_as_of", "avg_bill", "second_degree"):
+        assert any(r[column] is not None for r in rows.values()), column
+    assert any(r.fraud_features for r in rows.values())
