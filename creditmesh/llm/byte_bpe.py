@@ -228,6 +228,23 @@ def decode_column(ids: str, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Co
     return decode(F.col(ids))
 
 
+def round_trip_column(text: str, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Column:
+    """A struct of a text's packed ``token_ids`` and the ``decoded`` bytes of these ids.
+
+    One Python worker does both, which halves the workers' memory on an executor.
+    """
+
+    @F.arrow_udf("struct<token_ids: binary, decoded: binary>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = _coder(ranks_path, pattern)
+        for texts in batches:
+            ids = _convert(texts, lambda rows: coder.encode_all([t or "" for t in rows]))
+            decoded = _convert(ids, lambda rows: list(map(coder.decode, rows)))
+            yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+    return both(F.col(text))
+
+
 def encode_texts(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add the packed ids of every whole text and their number, ``n_tokens``.
 

@@ -48,10 +48,10 @@ def document_shards(spark: SparkSession, root: str, n_shards: int = 40) -> DataF
 def byte_bpe_round_trip(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:
     """Encode every document, decode the ids again, and return digests of both."""
     path = ranks_path or byte_bpe.rank_file()
-    encoded = byte_bpe.encode_texts(_documents(spark, root).select("doc_id", "text"), path)
-    decoded = byte_bpe.decode_texts(encoded, path)
-    return decoded.select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    coded = _documents(spark, root).select("doc_id", byte_bpe.round_trip_column("text", path).alias("coded"))
+    return coded.select(
+        "doc_id", (F.octet_length("coded.token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.token_ids", 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -27,6 +27,14 @@ def test_ids_match_the_rank_library_and_round_trip(docs, no_docs, reference):
     assert byte_bpe.encode_texts(no_docs, path).isEmpty()
 
 
+def test_one_pass_gives_the_same_ids_and_bytes(docs, no_docs):
+    path = rank_file()
+    two = byte_bpe.decode_texts(byte_bpe.encode_texts(docs, path), path).select("doc_id", "token_ids", "decoded")
+    one = docs.select("doc_id", byte_bpe.round_trip_column("text", path).alias("c")).select("doc_id", "c.*")
+    assert one.exceptAll(two).isEmpty() and two.exceptAll(one).isEmpty()
+    assert no_docs.select(byte_bpe.round_trip_column("text", path)).isEmpty()
+
+
 def test_every_vocabulary_entry_that_is_text(reference):
     ranks = read_ranks(rank_file())
     words = [t.decode() for t in list(ranks)[::17] if b"\xef\xbf\xbd" not in t and t.decode("utf-8", "ignore").encode() == t]
