@@ -1,3 +1,4 @@
+import pytest
 import random
 
 from pyspark.sql import functions as F
@@ -110,3 +111,19 @@ def test_connected_components_match_plain_python(spark):
         df = spark.createDataFrame(edges, "src string, dst string")
         got = {r.vertex: r.component for r in graph.connected_components(df).collect()}
         assert got == plain_components(edges)
+
+
+def test_top_ranks_per_segment(spark, sf001):
+    from creditmesh.plans import graph as jobs
+
+    ranks = {r.phone: r["rank"] for r in jobs.call_graph_pagerank(spark, sf001).collect()}
+    want = {}
+    for r in jobs.risk_segments(spark, sf001).collect():
+        if r.phone in ranks:
+            want.setdefault(r.segment, []).append((-ranks[r.phone], r.phone))
+    got = {}
+    for r in jobs.segment_pagerank_top(spark, sf001, top=3).orderBy("segment", "position").collect():
+        got.setdefault(r.segment, []).append(r["rank"])
+    assert got.keys() == want.keys()
+    for segment, found in got.items():
+        assert found == pytest.approx([-rank for rank, _ in sorted(want[segment])[:3]], rel=1e-6)
