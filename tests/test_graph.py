@@ -1,6 +1,6 @@
-import pytest
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from creditmesh.operators import graph
