@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 
 from creditmesh.sources.stages import run_folder, store_stage
 
-#: Levels of a path that the tree tells apart; what lies deeper belongs to the last one.
-DEPTH = 3
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -58,7 +55,7 @@ def first_rule(rules: list[Rule], host: Column, path: Column, what: str) -> Colu
 def _segments(path: Column) -> Column:
     parts = F.filter(F.split(path, "/", -1), lambda s: s != "")
     variable = r"[0-9]|^.{25,}$"
-    return F.transform(F.slice(parts, 1, DEPTH), lambda s: F.when(s.rlike(variable), F.lit("*")).otherwise(s))
+    return F.transform(parts, lambda s: F.when(s.rlike(variable), F.lit("*")).otherwise(s))
 
 
 def _grow(df: DataFrame, branches: DataFrame, level: int) -> DataFrame:
@@ -70,36 +67,62 @@ def _grow(df: DataFrame, branches: DataFrame, level: int) -> DataFrame:
     return df.join(known, on, "left").withColumn("template", F.concat("template", step)).drop(*known.columns)
 
 
+def _place(df: DataFrame, levels: dict[int, DataFrame], depth: int) -> DataFrame:
+    """Add each row's ``template``, down to ``depth``. Levels without branches are wildcards and need no join."""
+
+    def wildcards(first: int, end: int) -> Column:
+        return F.concat("template", F.repeat(F.lit("/*"), F.least(F.size("segments"), F.lit(end)) - first))
+
+    df, done = df.withColumn("template", F.lit("")), 0
+    for level, branches in levels.items():
+        df, done = _grow(df.withColumn("template", wildcards(done, level)), branches, level), level + 1
+    return df.withColumn("template", wildcards(done, depth))
+
+
 def learn_templates(
     labelled: DataFrame, prior_pages: float = 20.0, least_purity: float = 0.5, z_apart: float = 2.58
-) -> tuple[list[DataFrame], DataFrame]:
+) -> tuple[dict[int, DataFrame], int, DataFrame]:
     """Learn from ``labelled`` pages (url, bad) which branches stand apart and which templates to reject.
 
-    Returns the branches of each level (host, template, segment) and the templates
-    (host, template, purity, rejected). Rows without a label are ignored.
+    Returns the branches (host, template, segment) of each level that has any, the length
+    of the longest labelled path, and the templates (host, template, purity, rejected).
+    Rows without a label are ignored.
+
+    The tree grows over whole paths. A level goes on only with templates that labels can
+    still divide: those with good and bad pages, and at least ``z_apart ** 2`` of them, as
+    the test statistic of n pages never exceeds the square root of n.
     """
     folder = run_folder(labelled.sparkSession)
     url = F.col("url")
-    paths = labelled.where("bad is not null").select(
+    pages = labelled.where("bad is not null").select(
         url_part(url, 1).alias("host"), _segments(url_part(url, 2)).alias("segments"), F.col("bad").cast("int").alias("bad")
     )
-    counts = paths.groupBy("host", "segments").agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("bad"))
-    tree = store_stage(counts.withColumn("template", F.lit("")), f"{folder}/paths")
-    levels = []
-    for level in range(DEPTH):
+    counts = pages.groupBy("host", "segments").agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("bad"))
+    paths = store_stage(counts, f"{folder}/paths")
+    depth = paths.agg(F.max(F.size("segments"))).first()[0] or 0
+    tree = paths.withColumn("template", F.lit(""))
+    levels = {}
+    for level in range(depth):
+        parent = tree.groupBy("host", "template").agg(
+            F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"), F.max(F.size("segments")).alias("longest")
+        ).where((F.col("longest") > level) & (F.col("all_n") >= z_apart**2)).where("all_bad > 0 and all_bad < all_n")
+        tree = store_stage(tree.join(parent.drop("longest"), ["host", "template"]), f"{folder}/open-{level}")
+        if tree.isEmpty():
+            break
         segment = F.get("segments", F.lit(level)).alias("segment")
-        child = tree.groupBy("host", "template", segment).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-        parent = child.groupBy("host", "template").agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"))
+        child = tree.groupBy("host", "template", segment, "all_n", "all_bad").agg(
+            F.sum("n").alias("n"), F.sum("bad").alias("bad")
+        )
         others = F.col("all_n") - F.col("n")
         share = F.col("all_bad") / F.col("all_n")
         apart = F.col("bad") / F.col("n") - (F.col("all_bad") - F.col("bad")) / others
         error = F.sqrt(share * (1 - share) * (1 / F.col("n") + 1 / others))
-        distinct = child.where("segment is not null and segment != '*'").join(parent, ["host", "template"]).where(
-            "all_n > n and all_bad > 0 and all_bad < all_n"
-        ).where(F.abs(apart) > z_apart * error)
+        distinct = child.where("segment is not null and segment != '*' and all_n > n").where(F.abs(apart) > z_apart * error)
         branches = store_stage(distinct.select("host", "template", "segment"), f"{folder}/branches-{level}")
-        levels.append(branches)
-        tree = _grow(tree, branches, level)
+        if not branches.isEmpty():
+            levels[level] = branches
+        tree = _grow(tree.drop("all_n", "all_bad"), branches, level)
+    tree = _place(paths, levels, depth)
     prior = tree.agg((1 - F.sum("bad") / F.sum("n")).alias("prior"))
     purity = (F.col("n") - F.col("bad") + F.lit(prior_pages) * F.col("prior")) / (F.col("n") + F.lit(prior_pages))
     templates = (
@@ -108,14 +131,15 @@ def learn_templates(
         .select("host", "template", purity.alias("purity"))
         .withColumn("rejected", F.col("purity") < least_purity)
     )
-    return levels, store_stage(templates, f"{folder}/templates")
+    return levels, depth, store_stage(templates, f"{folder}/templates")
 
 
 def judge_urls(df: DataFrame, labelled: DataFrame, rules: list[Rule], url: str = "url") -> DataFrame:
     """Add host, path, rule, template, purity and verdict (allow or block) to every row.
 
     The longest rule that fits decides; without one, pages of a rejected template are
-    blocked. Templates without labelled pages are allowed. A null URL, or one without
+    blocked. Templates without labelled pages are allowed; what lies deeper than the longest
+    labelled path belongs to its last level. A null URL, or one without
     ``://``, has an empty host and path. Input columns of these names are replaced.
     """
     made = {"host", "path", "rule", "template", "purity", "verdict", "segments", "rejected"}
@@ -123,10 +147,8 @@ def judge_urls(df: DataFrame, labelled: DataFrame, rules: list[Rule], url: str =
     parts = df.withColumns({"_h": url_part(F.col(url), 1), "_p": url_part(F.col(url), 2)}).select(
         *rest, F.col("_h").alias("host"), F.col("_p").alias("path")
     )
-    levels, templates = learn_templates(labelled)
-    placed = parts.withColumns({"segments": _segments(F.col("path")), "template": F.lit("")})
-    for level, branches in enumerate(levels):
-        placed = _grow(placed, branches, level)
+    levels, depth, templates = learn_templates(labelled)
+    placed = _place(parts.withColumn("segments", _segments(F.col("path"))), levels, depth)
     host, path = F.col("host"), F.col("path")
     learnt = F.when(F.coalesce("rejected", F.lit(False)), "block").otherwise("allow")
     return placed.join(templates, ["host", "template"], "left").select(
