@@ -33,10 +33,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Select half of the tokens, spread evenly over domains, languages and sources.
 
+    Tokens are counted with the vocabulary that encodes the documents afterwards.
     No document is taken twice, so the result stays free of duplicates.
     """
     placed = docs.withColumn("_domain", jobs.source_domain())
-    mixed = mixing.mix_sources(placed, ["_domain", "lang", "source"], mixing.estimated_tokens(), budget=0.5, epoch="_epoch")
+    n_tokens = byte_bpe.count_column("text", byte_bpe.rank_file())
+    mixed = mixing.mix_sources(placed, ["_domain", "lang", "source"], n_tokens, budget=0.5, epoch="_epoch")
     return mixed.select(*docs.columns)
 
 

@@ -28,6 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Words kept with their ids by each Python worker, and the longest word kept. They bound
 #: memory only: a word that is not kept is encoded again.
 CACHED_WORDS, CACHED_LENGTH = 200_000, 48
+#: Words kept with their number of ids, which need less memory than ids.
+CACHED_COUNTS = 600_000
 #: Rows of an Arrow batch that are Python objects at a time.
 SLICE_ROWS = 1000
 
@@ -87,6 +89,19 @@ def sentencepiece_model(ranks: dict[bytes, int]) -> bytes:
     return b"".join(_field(1, p) for p in pieces) + _field(2, trainer) + _field(3, normalizer)
 
 
+def _groups(texts: list[str], at_once: int = 500_000) -> Iterator[list[str]]:
+    """The texts in groups of about ``at_once`` characters."""
+    group: list[str] = []
+    size = 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= at_once:
+            yield group
+            group, size = [], 0
+    yield group
+
+
 class _Words(dict):
     """Packed ids of words, encoded many at a time."""
 
@@ -116,6 +131,7 @@ class ByteBpe:
         self.uneven = regex.compile(r"\s\s").search
         self.first = _Words(self.pieces)
         self.spaced = _Words(lambda words: self.pieces([" " + w for w in words]))
+        self.counts: dict[str, int] = {}
 
     @cached_property
     def model(self):
@@ -145,18 +161,9 @@ class ByteBpe:
             out.append(struct.pack(f"<{len(ids)}I", *ids))
         return out
 
-    def encode_all(self, texts: list[str], at_once: int = 500_000) -> list[bytes]:
-        """The ids of whole texts; new words of about ``at_once`` characters are learnt together."""
-        out: list[bytes] = []
-        group: list[str] = []
-        size = 0
-        for text in texts:
-            group.append(text)
-            size += len(text)
-            if size >= at_once:
-                out += self._encode_group(group)
-                group, size = [], 0
-        return out + self._encode_group(group)
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of whole texts; new words of neighbouring texts are learnt together."""
+        return [ids for group in _groups(texts) for ids in self._encode_group(group)]
 
     def _encode_group(self, texts: list[str]) -> list[bytes]:
         """The ids of a few whole texts.
@@ -182,6 +189,28 @@ class ByteBpe:
             parts += map(self.spaced.__getitem__, rest)
         return b"".join(parts)
 
+    def count_all(self, texts: list[str]) -> list[int]:
+        """The number of ids of whole texts."""
+        return [n for group in _groups(texts) for n in self._count_group(group)]
+
+    def _count_group(self, texts: list[str]) -> list[int]:
+        """As for ids, words between spaces are looked up where no two white-space characters touch."""
+        known = self.counts
+        if len(known) > CACHED_COUNTS:
+            known.clear()
+        cut = [None if self.uneven(text) else text.split(" ") for text in texts]
+        new = [w for w in {w for words in cut if words for w in words[1:]} if w not in known]
+        known.update(zip(new, self._counts([" " + w for w in new]), strict=True))
+        firsts = self._counts([text if words is None else words[0] for text, words in zip(texts, cut, strict=True)])
+        out = [n + sum(map(known.__getitem__, (words or [])[1:])) for n, words in zip(firsts, cut, strict=True)]
+        for w in new:
+            if len(w) > CACHED_LENGTH:
+                del known[w]
+        return out
+
+    def _counts(self, texts: list[str]) -> list[int]:
+        return [len(ids) // 4 for ids in self.pieces(texts)]
+
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ids stand for."""
         return b"".join(map(self.tokens.__getitem__, struct.unpack(f"<{len(ids) // 4}I", ids)))
@@ -197,11 +226,11 @@ def rank_file(name: str = "byte_bpe_multi_50k.tiktoken") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _convert(values: pa.Array, convert: Callable[[list], list[bytes]]) -> pa.Array:
+def _convert(values: pa.Array, convert: Callable[[list], list], kind: pa.DataType = pa.binary()) -> pa.Array:
     """Apply ``convert`` to an Arrow array, one slice of rows after the other."""
     slices = range(0, len(values), SLICE_ROWS)
-    parts = [pa.array(convert(values.slice(i, SLICE_ROWS).to_pylist()), pa.binary()) for i in slices]
-    return pa.concat_arrays([pa.array([], pa.binary()), *parts])
+    parts = [pa.array(convert(values.slice(i, SLICE_ROWS).to_pylist()), kind) for i in slices]
+    return pa.concat_arrays([pa.array([], kind), *parts])
 
 
 def encode_column(text: str, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Column:
@@ -216,6 +245,18 @@ def encode_column(text: str, ranks_path: str, pattern: str = SPLIT_PATTERN) -> C
     return encode(F.col(text))
 
 
+def count_column(text: str, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Column:
+    """The exact number of token ids (long) of a text column; null counts as an empty text."""
+
+    @F.arrow_udf("long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = _coder(ranks_path, pattern)
+        for texts in batches:
+            yield _convert(texts, lambda rows: coder.count_all([t or "" for t in rows]), pa.int64())
+
+    return count(F.col(text))
+
+
 def decode_column(ids: str, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Column:
     """The bytes (binary) that packed token ids stand for; null counts as no ids."""
 

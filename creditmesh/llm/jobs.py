@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from creditmesh.llm import byte_bpe, mixing, quality, sharding, simhash, token_counts, url_templates, warc
 from creditmesh.llm.columns import utf8_size
 from creditmesh.llm.url_templates import Rule
-from creditmesh.sources.stages import run_folder
+from creditmesh.sources.stages import run_folder, store_stage
 
 #: Bytes that a stored row needs beside its text.
 ROW_BYTES = 16
@@ -119,10 +119,15 @@ def source_domain(source: str = "source") -> Column:
 
 def source_mix(
     spark: SparkSession, root: str, budget: float = 0.5, weights: dict[tuple[str, ...], float] | None = None,
-    max_epochs: int = 4,
+    max_epochs: int = 4, ranks_path: str | None = None,
 ) -> DataFrame:
-    """Half of the corpus' tokens, spread over domains, languages and sources by weight."""
+    """Half of the corpus' tokens, spread over domains, languages and sources by weight.
+
+    Tokens are those of the byte-level BPE vocabulary, counted once for each document.
+    """
+    n_tokens = byte_bpe.count_column("text", ranks_path or byte_bpe.rank_file())
     docs = _documents(spark, root).select(
-        "doc_id", source_domain().alias("domain"), "lang", "source", mixing.estimated_tokens().alias("n_tokens")
+        "doc_id", source_domain().alias("domain"), "lang", "source", n_tokens.alias("n_tokens")
     )
+    docs = store_stage(docs, f"{run_folder(spark)}/tokens")
     return mixing.mix_sources(docs, ["domain", "lang", "source"], F.col("n_tokens"), budget, weights, max_epochs)

@@ -85,7 +85,8 @@ def mix_sources(
 ) -> DataFrame:
     """The documents of the mix, once for each epoch that takes them, numbered in ``epoch``.
 
-    ``budget`` is the share of all tokens to select. A leaf's last, partial epoch stops
+    ``tokens`` is the exact number of tokens of a row; it is computed once and stored with
+    the key. ``budget`` is the share of all tokens to select. A leaf's last, partial epoch stops
     before the document that would exceed its budget. A null level is a branch of its
     own. Rows with equal keys in a leaf are taken or left together; rows whose text has
     no tokens follow their place in the order. An empty input gives an empty output.
@@ -128,8 +129,3 @@ def mix_sources(
         .withColumn(epoch, F.explode(F.sequence(F.lit(1), F.col("_taken"))))
         .select(*[c for c in df.columns if c.lower() != epoch.lower()], epoch)
     )
-
-
-def estimated_tokens(text: str = "text") -> Column:
-    """A text's tokens, taken as one for every four bytes of UTF-8, rounded up."""
-    return F.ceil(F.coalesce(F.octet_length(text), F.lit(0)) / 4).cast("long")

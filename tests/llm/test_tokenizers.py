@@ -35,6 +35,13 @@ def test_one_pass_gives_the_same_ids_and_bytes(docs, no_docs):
     assert no_docs.select(byte_bpe.round_trip_column("text", path)).isEmpty()
 
 
+def test_counts_are_those_of_the_ids(docs, no_docs, reference):
+    path = rank_file()
+    for r in docs.select("text", byte_bpe.count_column("text", path).alias("n")).collect():
+        assert r.n == len(reference.encode_ordinary(r.text or ""))
+    assert no_docs.select(byte_bpe.count_column("text", path)).isEmpty()
+
+
 def test_every_vocabulary_entry_that_is_text(reference):
     ranks = read_ranks(rank_file())
     words = [t.decode() for t in list(ranks)[::17] if b"\xef\xbf\xbd" not in t and t.decode("utf-8", "ignore").encode() == t]
