@@ -73,14 +73,16 @@ def repeated_words(words: Column, window: int = 3) -> Column:
 
 def bad_line(line: Column) -> Column:
     """Whether a line fails the punctuation, navigation or boilerplate rule; blank lines pass."""
-    n = F.size(F.split(line, " ", -1))
-    marked = F.regexp_count(line, F.lit(r"[!?#*$%&~=_^]{2,}(?= |$)"))
+    marked = F.regexp_count(line, F.lit(r"[!?#*$%&~=_^]{2,}(?=[\x20\x09-\x0D]|$)"))
     ended = line.rlike(r"[.!?…:;。！？]['\")\]»”’]*\s*$")
-    punctuation = (marked * 4 > n) | ((n <= 3) & ~ended & (F.char_length(line) > 0))
     separators = F.char_length(line) - _length_without(line, SEPARATORS)
-    navigation = (separators >= 2) & (separators * 6 > n)
     boilerplate = F.lower(line).rlike("|".join(BOILERPLATE))
-    return (F.btrim(line, F.lit(BLANKS)) != "") & (punctuation | navigation | boilerplate)
+
+    def fails(n: Column) -> Column:
+        punctuation = (marked * 4 > n) | ((n <= 3) & ~ended)
+        return punctuation | bind(separators, lambda s: (s >= 2) & (s * 6 > n)) | boilerplate
+
+    return (F.btrim(line, F.lit(BLANKS)) != "") & bind(F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")), fails)
 
 
 def quality_rules(

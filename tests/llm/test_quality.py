@@ -28,3 +28,11 @@ def test_bad_lines_go_and_mostly_bad_documents_are_rejected(spark):
     got = {r.doc_id: r for r in quality_rules(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [got[i].kept for i in (1, 2, 3, 4)] == [True, True, False, False]
     assert got[2].clean_text == prose and got[1].clean_text == prose and got[4].clean_text == ""
+
+
+def test_words_of_a_line_may_stand_between_tabs(spark):
+    table = "\n".join("\t".join(f"word{i * k % 97}" for k in range(2, 14)) for i in range(3, 12))
+    shout = "\t".join(f"BUY{i}!!" for i in range(80))
+    kept, rejected = quality_rules(spark.createDataFrame([(1, table), (2, shout)], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert kept.kept and kept.clean_text == table
+    assert not rejected.kept and rejected.clean_text == ""
