@@ -43,9 +43,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text; returns doc_id, the packed token ids and their number."""
-    encoded = byte_bpe.encode_texts(docs.select("doc_id", "text"), byte_bpe.rank_file())
-    return encoded.select("doc_id", "n_tokens", "token_ids")
+    """Encode every text and decode its ids again.
+
+    Returns doc_id, the number of tokens, the packed token ids, and ``intact``: whether the
+    decoded bytes equal the text.
+    """
+    coded = docs.select("doc_id", "text", byte_bpe.round_trip_column("text", byte_bpe.rank_file()).alias("coded"))
+    return coded.select(
+        "doc_id", (F.octet_length("coded.token_ids") / 4).cast("long").alias("n_tokens"), "coded.token_ids",
+        (F.col("coded.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("intact"),
+    )
 
 
 STAGES = [
