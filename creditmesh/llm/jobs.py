@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditmesh.llm import byte_bpe, mixing, quality, sharding, simhash, token_counts, url_templates, warc
+from creditmesh.llm import byte_bpe, html_text, mixing, quality, sharding, simhash, token_counts, url_templates, warc
 from creditmesh.llm.columns import utf8_size
 from creditmesh.llm.url_templates import Rule
 from creditmesh.sources.stages import run_folder, store_stage
@@ -131,3 +131,10 @@ def source_mix(
     )
     docs = store_stage(docs, f"{run_folder(spark)}/tokens")
     return mixing.mix_sources(docs, ["domain", "lang", "source"], F.col("n_tokens"), budget, weights, max_epochs)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every page as plain text, without menus, notices, adverts and comments."""
+    pages = spark.read.parquet(f"{root}/pages.parquet")
+    text = html_text.main_text("html", html_text.fit_pages(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
