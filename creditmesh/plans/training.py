@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from creditmesh.functions.codes import DEFAULT_AS_OF
 from creditmesh.operators import training, vendor
+from creditmesh.plans import sql_features
 from creditmesh.plans import sql_fragments as _q
 from creditmesh.plans.context import Inputs
 from creditmesh.sources.stages import read_stage, replace_table, table_path, write_json, write_parquet
+from creditmesh.sources.tables import TableSet
 from creditmesh.sources.warehouse import as_date
 
 log = logging.getLogger("creditmesh")
@@ -40,19 +42,28 @@ def merge_feature_tables(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, ou
     return replace_table(merged_features(Inputs(spark, root, as_of)), "merged_features", out)
 
 
-def _labelled(inp: Inputs, out: str | None) -> DataFrame:
-    merged = replace_table(merged_features(inp), "merged_features", out)
-    labels = inp.tables.loan_labels.select("loan_id", "channel", "label", "label_day")
+def _label(merged: DataFrame, labels: DataFrame) -> DataFrame:
+    labels = labels.select("loan_id", "channel", "label", "label_day")
     return training.attach_labels(merged, labels).select(*MERGED_COLUMNS, "label", "label_day")
 
 
-def labelled_loans(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
-    """Join merged features with loan labels; write the training table as JSON lines."""
-    labelled = replace_table(_labelled(Inputs(spark, root, as_of), out), "labelled_loans", out)
+def _labelled(inp: Inputs, out: str | None) -> DataFrame:
+    return _label(replace_table(merged_features(inp), "merged_features", out), inp.tables.loan_labels)
+
+
+def _publish_labelled(merged: DataFrame, labels: DataFrame, out: str | None) -> DataFrame:
+    labelled = replace_table(_label(merged, labels), "labelled_loans", out)
     write_json(labelled, table_path(labelled.sparkSession, "labelled_loans_json", out))
     return labelled
 
 
+def labelled_loans(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Join merged features with loan labels; write the training table as JSON lines."""
+    inp = Inputs(spark, root, as_of)
+    merged = replace_table(merged_features(inp), "merged_features", out)
+    return _publish_labelled(merged, inp.tables.loan_labels, out)
+
+
 def append_daily_increment(
     spark: SparkSession, root: str, run_date=None, as_of=DEFAULT_AS_OF, out: str | None = None
 ) -> DataFrame:
@@ -64,17 +75,19 @@ def append_daily_increment(
     replaced on rerun. Defaults to the latest loan day.
     """
     inp = Inputs(spark, root, as_of)
-    labelled = _labelled(inp, out)
     day = F.to_date("loan_ts")
-    if run_date is None:
-        run_date = labelled.agg(F.max(day)).first()[0]
-    d = as_date(run_date)
+    labels = inp.tables.loan_labels.select("loan_id", "channel").distinct()
+    days = inp.tables.loans.join(labels, ["loan_id", "channel"]).select(day.alias("day"))
+    d = as_date(run_date) if run_date is not None else days.agg(F.max("day")).first()[0]
+    sides = days.agg(F.max(F.col("day") < F.lit(d)).alias("before"), F.max(F.col("day") == F.lit(d)).alias("on")).first()
+    for side, found in sides.asDict().items():
+        if not found:  # known from loans and labels alone, before anything is written
+            raise training.EmptyInputError(f"no labelled loans {side} {d}")
+    labelled = _labelled(inp, out)
     prev_day = d - _dt.timedelta(days=1)
     base = table_path(spark, "training_table", out)
     prev_path = f"{base}/run_date={prev_day.isoformat()}"
     before, increment = labelled.where(day < F.lit(d)), labelled.where(day == F.lit(d))
-    if before.isEmpty() or increment.isEmpty():
-        raise training.EmptyInputError(f"no labelled loans {'before' if before.isEmpty() else 'on'} {d}")
     try:
         previous = read_stage(spark, prev_path)
         if not training.same_rows(previous, before):
@@ -127,9 +140,7 @@ def feature_materialization(
     written = []
     for name, query in queries.items():
         if isinstance(query, str):
-            for table in ("applications", "borrowers", "loans", "repay_plan", "carrier_reports", "call_logs"):
-                inp.tables.table(table).createOrReplaceTempView(table)
-            df = spark.sql(query, args={"run_date": d})
+            df = sql_features.run_query(spark, root, query, run_date=d)
         else:
             df = query(inp)
         if incremental and "event_day" in df.columns:
@@ -142,9 +153,20 @@ def feature_materialization(
 
 
 def training_table_full(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
-    """Daily entry job: materialize the tiers, merge them, label, write JSON lines."""
-    feature_materialization(spark, root, as_of, out=out)
-    return labelled_loans(spark, root, as_of, out)
+    """Daily entry job: store the feature tiers, merge what is stored, label it, write JSON lines.
+
+    The merge reads only the day's stored features and the labels, so a tier that was computed
+    once is never computed again.
+    """
+    stored = {r.feature: spark.read.parquet(r.path) for r in feature_materialization(spark, root, as_of, out=out).collect()}
+    loan = ["loan_id", "channel"]
+    tiers = [
+        (stored["repayment_events"].select(*loan, "instalments", "due_day", "overdue_days"), loan),
+        (stored["loan_events"].select(*loan, "loan_ts", "mobile"), loan),
+        (stored["phone_bills"].drop("event_day"), ["mobile", "channel"]),
+    ]
+    merged = replace_table(training.merge_features(tiers).select(*MERGED_COLUMNS), "merged_features", out)
+    return _publish_labelled(merged, TableSet(spark, root).loan_labels, out)
 
 
 def _latest_reports(loans: DataFrame, reports: DataFrame, vendor_name: str) -> DataFrame:

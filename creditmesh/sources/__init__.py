@@ -2,7 +2,9 @@
 
 from creditmesh.sources.stages import (
     read_stage,
+    read_table,
     replace_table,
+    table_versions,
     write_json,
     write_parquet,
     write_text,
@@ -15,7 +17,9 @@ __all__ = [
     "read_history",
     "read_snapshot",
     "read_stage",
+    "read_table",
     "replace_table",
+    "table_versions",
     "write_json",
     "write_parquet",
     "write_text",

@@ -9,9 +9,12 @@ runs that overlap never touch each other's files.
 from __future__ import annotations
 
 import datetime
+import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -43,22 +46,51 @@ def table_path(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{(root or warehouse_dir(spark)).rstrip('/')}/{name}"
 
 
-def replace_table(df: DataFrame, name: str, root: str | None = None, partition_by=None) -> DataFrame:
-    """Write ``df`` as the new version of table ``name`` and return that version read back.
+COMMIT_SCHEMA = "version string, day date, schema string"
 
-    Each version has its own folder, ``<name>/version=<UTC time>-<id>``, and the last one
-    by name is current. A version that another run is still reading stays as it is.
+
+def replace_table(df: DataFrame, name: str, root: str | None = None, partition_by=None, day=None) -> DataFrame:
+    """Publish ``df`` as the current version of table ``name`` and return that version read back.
+
+    Each version has its own folder, and a line in the table's commit log makes it current. The
+    line follows the data, so ``read_table`` never meets a half-written version, and a version
+    that another run is still reading stays as it is. ``day`` is the day the version is for.
     Reading the written table back cuts the lineage: later steps and retries start
     from stored files, not from a recomputation of the whole plan.
     """
-    spark = df.sparkSession
+    spark, path = df.sparkSession, table_path(df.sparkSession, name, root)
     now = datetime.datetime.now(datetime.UTC).strftime("%Y%m%dT%H%M%S%f")
-    path = f"{table_path(spark, name, root)}/version={now}-{uuid.uuid4().hex[:8]}"
+    version = f"_version-{now}-{uuid.uuid4().hex[:8]}"  # readers of the parent folder skip names like this
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    writer.parquet(f"{path}/{version}")
+    values = zip((version, day, df.schema.json()), StructType.fromDDL(COMMIT_SCHEMA), strict=True)
+    commit = spark.range(0, 1, 1, 1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in values])
+    commit.write.mode("append").json(f"{path}/_commits")
+    return spark.read.schema(df.schema).parquet(f"{path}/{version}")
+
+
+def table_versions(spark: SparkSession, name: str, root: str | None = None) -> list[Row]:
+    """The complete versions of a published table, the current one first: path, day and schema.
+
+    Runs keep what earlier runs wrote. All but the first versions may be removed once no
+    run reads them.
+    """
+    path = table_path(spark, name, root)
+    try:
+        commits = spark.read.schema(COMMIT_SCHEMA).json(f"{path}/_commits").orderBy(F.desc("version")).collect()
+    except AnalysisException as exc:
+        raise MissingStageError(f"no version of table {path} is published") from exc
+    return [Row(path=f"{path}/{c.version}", day=c.day, schema=c.schema) for c in commits]
+
+
+def read_table(spark: SparkSession, name: str, root: str | None = None, before=None) -> DataFrame:
+    """The current version of a published table, or the last one for a day before ``before``."""
+    for version in table_versions(spark, name, root):
+        if before is None or (version.day is not None and version.day < before):
+            return spark.read.schema(StructType.fromJson(json.loads(version.schema))).parquet(version.path)
+    raise MissingStageError(f"no version of table {name} is for a day before {before}")
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> bool:

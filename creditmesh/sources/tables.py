@@ -4,6 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: The raw tables of a warehouse folder.
+TABLES = (
+    "address_books", "applications", "borrowers", "call_logs", "carrier_checks", "carrier_crawls", "carrier_reports",
+    "contact_slots", "emergency_contacts", "loan_labels", "loans", "repay_history", "repay_plan", "risk_reports",
+)
+
 
 class TableSet:
     """Lazily opens the tables of one warehouse folder.

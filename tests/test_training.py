@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,7 +7,10 @@ from creditmesh.operators import training, vendor
 from creditmesh.plans import network
 from creditmesh.plans import training as jobs
 from creditmesh.plans import vendor as vendor_jobs
-from creditmesh.sources.stages import MissingStageError, read_stage, replace_table, write_json, write_parquet
+from creditmesh.sources.stages import (
+    MissingStageError, read_stage, read_table, replace_table, write_json, write_parquet,
+)
+from tests.oracle import duckdb_for, rows_equal
 
 
 def test_merge_full_outer_with_key_change(spark):
@@ -131,10 +136,18 @@ def test_a_new_table_version_leaves_the_old_one_readable(spark, out_dir):
 
 
 def test_empty_increment_writes_nothing(spark, sf001, out_dir):
-    with pytest.raises(training.EmptyInputError):
+    with pytest.raises(training.EmptyInputError, match="before 1999"):
         jobs.append_daily_increment(spark, sf001, run_date="1999-01-01", out=out_dir)
-    with pytest.raises(MissingStageError):
-        read_stage(spark, f"{out_dir}/training_table")
+    with pytest.raises(training.EmptyInputError, match="on 2031"):
+        jobs.append_daily_increment(spark, sf001, run_date="2031-01-01", out=out_dir)
+    assert os.listdir(out_dir) == []
+
+
+def test_full_training_table_merges_stored_features(spark, sf001, out_dir):
+    got = jobs.training_table_full(spark, sf001, out=out_dir)
+    want = duckdb_for(sf001).execute(jobs.LABELLED_LOANS_SQL).fetchall()
+    assert rows_equal(got.collect(), want) == (True, "")
+    assert rows_equal(read_table(spark, "labelled_loans", out_dir).collect(), want) == (True, "")
 
 
 def test_training_table_joins_all_feature_families(spark, sf001, out_dir):
