@@ -141,13 +141,25 @@ def neighbour_overdue_rate(
     return _overdue_share(apps, _repayments_by_t(apps, nb_repayments), "overdue_rate", over, min_users)
 
 
+def instalment_intervals(history: DataFrame) -> DataFrame:
+    """The days, ``since`` to ``until``, for which each row of the instalments' history holds.
+
+    A row holds until the day before the instalment's next one; the last has no ``until``. Of
+    repeated rows all but one hold for no day.
+    """
+    later = F.lead("dt").over(Window.partitionBy("plan_id").orderBy("dt"))
+    return history.select(
+        "loan_id", "due_day", "status", "overdue_days", F.col("dt").alias("since"), F.date_sub(later, 1).alias("until")
+    )
+
+
 def neighbour_overdue_rate_as_of(
     apps: DataFrame, neighbours: DataFrame, loans: DataFrame, history: DataFrame, over: int = 7, min_users: int = 4
 ) -> DataFrame:
     """The same share as repayments stood at the end of the day before t.
 
-    A loan's state is worked out once for each day on which an application asks for it,
-    from the instalment rows dated up to that day; later rows change nothing.
+    A loan's state is worked out once for each day on which an application asks for it. Each
+    instalment then has one row, the one that held on that day; later rows change nothing.
     """
     day = F.date_sub(F.to_date("apply_ts"), 1)
     subjects = apps.select(*APP_KEY, "apply_ts", day.alias("day")).join(neighbours.select(*APP_KEY, "phone"), APP_KEY)
@@ -156,11 +168,10 @@ def neighbour_overdue_rate_as_of(
         F.col("mobile").alias("phone"),
     )
     pairs = subjects.join(borrowed, "phone").where(F.col("loan_ts") <= F.col("apply_ts"))
-    latest = F.max_by(F.struct("due_day", "status", "overdue_days"), "dt").alias("s")
-    states = pairs.select("loan_id", "day").distinct().join(history.drop("channel"), "loan_id").where("dt <= day")
-    counted = states.groupBy("loan_id", "day", "plan_id").agg(latest).select("loan_id", "day", "s.*").where(
-        (F.col("due_day") <= F.col("day")) | (F.col("status") == REPAID)
-    )
+    asked, states = pairs.select("loan_id", "day").distinct().alias("a"), instalment_intervals(history).alias("s")
+    holds = F.col("day").between(F.col("since"), F.coalesce("until", "day"))
+    counts = (F.col("due_day") <= F.col("day")) | (F.col("status") == REPAID)
+    counted = asked.join(states, (F.col("a.loan_id") == F.col("s.loan_id")) & holds & counts).drop(F.col("s.loan_id"))
     # The least of these is the earliest due day with its largest known delay.
     first_due = F.min(F.struct("due_day", F.col("overdue_days").isNull(), (-F.col("overdue_days")).alias("ahead")))
     known = counted.groupBy("loan_id", "day").agg((-first_due["ahead"]).alias("overdue_days"))

@@ -52,8 +52,8 @@ def test_pagerank_matches_plain_python(spark):
     for n, edges in enumerate(small_graphs()):
         df = spark.createDataFrame(edges, "src string, dst string")
         want = plain_pagerank(edges)
-        for steps in (1, 3) if n == 0 else (1,):
-            got = {r.phone: r.rank for r in graph.pagerank(df, tol=1e-7, steps_per_action=steps).collect()}
+        for options in ({}, {"steps_per_action": 1}, {"hub_edges": 1}) if n == 0 else ({"hub_edges": 3},):
+            got = {r.phone: r["rank"] for r in graph.pagerank(df, tol=1e-7, **options).collect()}
             assert set(got) == set(want)
             for v in want:
                 assert abs(got[v] - want[v]) <= 1e-5 * max(1.0, want[v])
@@ -111,6 +111,8 @@ def test_connected_components_match_plain_python(spark):
         df = spark.createDataFrame(edges, "src string, dst string")
         got = {r.vertex: r.component for r in graph.connected_components(df).collect()}
         assert got == plain_components(edges)
+    chain = spark.range(300).selectExpr("struct(id AS a, 'x' AS b) AS src", "struct(id + 1 AS a, 'x' AS b) AS dst")
+    assert {tuple(r.component) for r in graph.connected_components(chain, max_iter=12).collect()} == {(0, "x")}
 
 
 def test_top_ranks_per_segment(spark, sf001):
