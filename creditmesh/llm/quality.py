@@ -3,7 +3,8 @@
 Each line is judged alone. It fails as *punctuation* when many of its words end in runs
 of marks (``word!!``, ``word$$$``) or when it is a short scrap without an end mark; as
 *navigation* when separators such as ``|`` stand between its words; as *boilerplate*
-when it holds a stock phrase of page furniture. The surviving lines form the cleaned
+when it is short and holds a stock phrase of page furniture; a long line that mentions one
+is prose. The surviving lines form the cleaned
 text. A document is rejected when its failed lines hold more than ``max_loss`` of its
 characters, or when it fails the base rules: too few words, or too many of its words
 inside repeated word triples.
@@ -20,13 +21,21 @@ from pyspark.sql import functions as F
 from creditmesh.llm.columns import BLANKS, bind, blank_words
 
 SYMBOLS = "#*$%&|<>"
-#: Stock phrases of page furniture, matched without regard to case.
+#: Stock phrases of page furniture in English, German, French and Spanish, matched without regard to case.
 BOILERPLATE = [
     "all rights reserved", "cookie policy", "cookie settings", "we use cookies", "accept cookies", "privacy policy",
     "terms of use", "terms of service", "terms and conditions", "enable javascript", "javascript is disabled",
     "subscribe to our newsletter", "sign up for our newsletter", "powered by wordpress", "skip to content",
     "back to top", "click here to",
+    "alle rechte vorbehalten", "datenschutzerklärung", "wir verwenden cookies", "nutzungsbedingungen", "newsletter abonnieren",
+    "zum inhalt springen", "nach oben",
+    "tous droits réservés", "politique de confidentialité", "nous utilisons des cookies", "conditions d'utilisation",
+    "mentions légales", "abonnez-vous à notre newsletter", "haut de page",
+    "todos los derechos reservados", "política de privacidad", "utilizamos cookies", "términos y condiciones", "aviso legal",
+    "suscríbete a nuestro boletín", "volver arriba",
 ]
+#: Words of the longest line that one of these phrases condemns.
+FURNITURE_WORDS = 12
 #: Marks that stand between the entries of a menu.
 SEPARATORS = "|•·»›"
 
@@ -80,7 +89,7 @@ def bad_line(line: Column) -> Column:
 
     def fails(n: Column) -> Column:
         punctuation = (marked * 4 > n) | ((n <= 3) & ~ended)
-        return punctuation | bind(separators, lambda s: (s >= 2) & (s * 6 > n)) | boilerplate
+        return punctuation | bind(separators, lambda s: (s >= 2) & (s * 6 > n)) | ((n <= FURNITURE_WORDS) & boilerplate)
 
     return (F.btrim(line, F.lit(BLANKS)) != "") & bind(F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")), fails)
 
