@@ -40,7 +40,7 @@ def test_words_of_a_line_may_stand_between_tabs(spark):
 
 def test_stock_phrases_condemn_short_lines_only(spark):
     # Made-up page furniture in four languages around one long paragraph that mentions such a phrase.
-    prose = "In parliament the privacy policy was debated, " + " ".join(f"word{i * 7 % 301}" for i in range(300)) + "."
+    prose = "In parliament the privacy policy was debated, " + " ".join(f"word{i}" for i in range(300)) + "."
     furniture = ["We use cookies.", "Alle Rechte vorbehalten.", "Politique de confidentialité.", "Volver arriba.", "© 2020. All rights reserved."]
     df = spark.createDataFrame([(1, prose), (2, "\n".join([furniture[0], prose, *furniture[1:]]))], "doc_id long, text string")
     for r in quality_rules(df).collect():
