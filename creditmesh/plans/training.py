@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as _dt
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +17,6 @@ from creditmesh.sources.stages import read_stage, replace_table, table_path, wri
 from creditmesh.sources.tables import TableSet
 from creditmesh.sources.warehouse import as_date
 
-log = logging.getLogger("creditmesh")
-
 MERGED_COLUMNS = [
     "loan_id", "channel", "mobile", "instalments", "due_day", "overdue_days", "loan_ts", "avg_bill",
 ]
@@ -169,7 +166,7 @@ def training_table_full(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out
     return _publish_labelled(merged, TableSet(spark, root).loan_labels, out)
 
 
-def _latest_reports(loans: DataFrame, reports: DataFrame, vendor_name: str) -> DataFrame:
+def latest_reports(loans: DataFrame, reports: DataFrame, vendor_name: str) -> DataFrame:
     """Per loan, the ``report_id`` of its account's latest reply of a vendor by the loan time."""
     replies = reports.where(F.col("vendor") == vendor_name).select("user_id", "channel", "report_id", "received_ts")
     known = loans.join(replies, ["user_id", "channel"]).where(F.col("received_ts") <= F.col("loan_ts"))
@@ -201,10 +198,10 @@ def training_features(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out:
         F.map_from_entries(F.collect_list(F.struct("feature", "value"))).alias("fraud_features")
     )
     no_rules = F.create_map().cast("map<string, string>")
-    fraud = _latest_reports(loans, t.risk_reports, "fraud").join(
+    fraud = latest_reports(loans, t.risk_reports, "fraud").join(
         vendor.multi_application_flag(t.risk_reports).select("report_id", "flag"), "report_id"
     ).join(rules, "report_id", "left").select(*loan, "flag", F.coalesce("fraud_features", no_rules).alias("fraud_features"))
-    bureau = _latest_reports(loans, t.risk_reports, "bureau").join(
+    bureau = latest_reports(loans, t.risk_reports, "bureau").join(
         vendor.bureau_search_counts(t.risk_reports).select("report_id", "searches_30d", "orgs"), "report_id"
     ).drop("report_id")
     families = {
@@ -263,96 +260,3 @@ LABELLED_LOANS_SQL = _q.with_(_q.SNAP, _q.REPAYMENTS, _BILLS, _MERGED) + """
 SELECT m.*, l.label, l.label_day FROM merged m
 JOIN (SELECT DISTINCT loan_id, channel, label, label_day FROM loan_labels) l
   ON m.loan_id = l.loan_id AND m.channel = l.channel"""
-
-
-def model_sample(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
-    """One model sample per loan and user: the loan's application network features,
-    carrier features, account attributes and the days from loan to first due day.
-
-    Network features come from the wide feature job, joined on the loan's credit
-    application; carrier and account features are left-joined on the account.
-    """
-    from creditmesh.operators import cleaning
-    from creditmesh.plans.network import FEATURE_COLUMNS, application_network_features
-
-    inp = Inputs(spark, root, as_of)
-    t = inp.tables
-    net = application_network_features(spark, root, as_of, out).select("credit_id", "channel", *FEATURE_COLUMNS)
-    loans = t.loans.select("loan_id", "user_id", "channel", "credit_id", "loan_ts", "instalments", "amount")
-    account = ["user_id", "channel"]
-    slots = cleaning.consolidate_contact_slots(t.contact_slots)
-    present_slots = sum(F.col(c).isNotNull().cast("int") for c in cleaning.SLOT_COLUMNS).alias("present_slots")
-    first_due = t.repay_plan.groupBy("loan_id").agg(F.min("due_day").alias("due_day"))
-    sample = (
-        loans.join(net, ["credit_id", "channel"])
-        .join(vendor.average_phone_bill(t.carrier_reports, t.borrowers, as_of), account, "left")
-        .join(vendor.carrier_blacklist_contacts(t.carrier_reports, t.borrowers, as_of), account, "left")
-        .join(vendor.phone_tenure_days(t.carrier_crawls, t.borrowers, as_of), account, "left")
-        .join(vendor.emergency_contact_reuse(t.emergency_contacts), account, "left")
-        .join(slots.select(*account, present_slots), account, "left")
-        .join(first_due, "loan_id", "left")
-    )
-    return sample.select(
-        "loan_id", "user_id", "channel", "credit_id", "loan_ts", "instalments", "amount", *FEATURE_COLUMNS,
-        "avg_bill", "blacklist_contacts", "tenure_days", "reuse", "present_slots",
-        F.abs(F.datediff("due_day", F.to_date("loan_ts"))).alias("days_to_first_due"),
-    )
-
-
-MODEL_FEATURES = [
-    "instalments", "amount", "outgoing_monthly_avg", "stable_contacts", "book_contacts", "neighbours_applied_7d",
-    "neighbours_funded_30d", "overdue_rate", "max_overdue", "overlap_max_overdue", "relative_rate",
-    "channel_rate_prev_day", "second_degree_max_overdue", "avg_bill", "blacklist_contacts", "tenure_days", "reuse",
-    "present_slots", "days_to_first_due",
-]
-
-
-def default_risk_model(
-    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, holdout_buckets: int = 5, out: str | None = None
-) -> DataFrame:
-    """Train a logistic default classifier on labelled samples and score every loan.
-
-    Labelled loans are split by a hash of the loan id: one bucket in
-    ``holdout_buckets`` is held out and its area under the ROC curve is logged.
-    Missing feature values are filled with 0 and flagged by an indicator column.
-    Returns every sample with its default probability and, where known, its label.
-    """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
-
-    samples = replace_table(model_sample(spark, root, as_of, out), "model_sample", out)
-    labels = Inputs(spark, root, as_of).tables.loan_labels.dropDuplicates(["loan_id"]).select(
-        "loan_id", "channel", "label"
-    )
-    data = samples.join(labels, ["loan_id", "channel"], "left")
-    flags = [F.col(c).isNull().cast("double").alias(f"{c}_missing") for c in MODEL_FEATURES]
-    values = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in MODEL_FEATURES]
-    data = data.select("loan_id", "user_id", "channel", "label", *values, *flags).withColumn(
-        "holdout", F.pmod(F.xxhash64("loan_id"), F.lit(holdout_buckets)) == 0
-    )
-    inputs = MODEL_FEATURES + [f"{c}_missing" for c in MODEL_FEATURES]
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=inputs, outputCol="raw_features"),
-        StandardScaler(inputCol="raw_features", outputCol="features"),
-        LogisticRegression(labelCol="label", featuresCol="features", maxIter=100, regParam=0.01),
-    ])
-    labelled = data.where(F.col("label").isNotNull())
-    model = pipeline.fit(labelled.where(~F.col("holdout")).withColumn("label", F.col("label").cast("double")))
-    scored = model.transform(data.withColumn("label", F.col("label").cast("double")))
-    held = scored.where(F.col("holdout") & F.col("label").isNotNull())
-    if not held.isEmpty():
-        auc = BinaryClassificationEvaluator(labelCol="label").evaluate(held)
-        log.info("default model: held-out area under ROC %.4f", auc)
-    p_default = F.get(_vector_to_array("probability"), 1)
-    return scored.select(
-        "loan_id", "user_id", "channel", p_default.alias("p_default"), F.col("label").cast("int").alias("label"),
-        "holdout",
-    )
-
-
-def _vector_to_array(col: str):
-    from pyspark.ml.functions import vector_to_array
-
-    return vector_to_array(F.col(col))

@@ -14,6 +14,8 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Partitions of a union are matched by number only, which adaptive execution can upset.
+    "spark.sql.unionOutputPartitioning": "false",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
 }
 
