@@ -44,6 +44,13 @@ def application_calls(apps: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
+def called_applicants(all_apps: DataFrame, events: DataFrame, app_calls: DataFrame) -> DataFrame:
+    """The applications whose phone occurs as a partner in ``app_calls``."""
+    phones = app_calls.select("phone").distinct()
+    holders = events.join(phones, F.col("mobile") == F.col("phone"), "left_semi")
+    return all_apps.join(holders, APP_KEY, "left_semi")
+
+
 def outgoing_calls_in_window(app_calls: DataFrame, days: int) -> DataFrame:
     """The app's outgoing call rows with a parsed time in [t - days, t]."""
     return app_calls.where(
@@ -279,7 +286,7 @@ def relative_approval_rate(
 
 def second_degree_max_overdue(
     apps: DataFrame, app_calls: DataFrame, events: DataFrame, repayments: DataFrame, k: int = 5,
-    all_app_calls: DataFrame | None = None,
+    second_hop_calls: DataFrame | None = None,
 ) -> DataFrame:
     """Worst overdue among the k approved phones most strongly tied to the applicant
     through two call hops.
@@ -289,8 +296,8 @@ def second_degree_max_overdue(
     Both sides are counted before the hop join, w2 keeps only approved phones c, and
     the hop join only sees phones b that are some application's phone. Top k per
     app by score, ties by phone; NULL when no candidate, 0 when none has a record.
-    ``all_app_calls`` holds the calls of every application when ``app_calls`` covers
-    only some of them.
+    When ``app_calls`` covers only some applications, ``second_hop_calls`` holds at least
+    the calls of the applicants they called.
     """
 
     def per_phone(rows: DataFrame) -> DataFrame:
@@ -299,7 +306,7 @@ def second_degree_max_overdue(
         )
 
     w1 = per_phone(app_calls)
-    w_all = w1 if all_app_calls is None else per_phone(all_app_calls)
+    w_all = w1 if second_hop_calls is None else per_phone(second_hop_calls)
     holders = events.where(F.col("mobile").isNotNull()).select(*APP_KEY, F.col("mobile").alias("b"))
     approved = events.where((F.col("approved") == 1) & F.col("mobile").isNotNull()).select(
         F.col("mobile").alias("c")

@@ -32,7 +32,10 @@ class Inputs:
 
     @cached_property
     def book(self) -> DataFrame:
-        return cleaning.book_phones(self.tables.address_books, self.tables.contact_slots)
+        books, slots = self.tables.address_books, self.tables.contact_slots
+        if self.apply_day is not None:
+            books, slots = (t.join(self.apps, ["user_id", "channel"], "left_semi") for t in (books, slots))
+        return cleaning.book_phones(books, slots)
 
     @cached_property
     def aliases(self) -> DataFrame:
@@ -71,10 +74,12 @@ class Inputs:
         return network.application_calls(self.apps, self.calls)
 
     @cached_property
-    def all_app_calls(self) -> DataFrame:
+    def second_hop_calls(self) -> DataFrame:
+        """The calls of every applicant whom the applications of this run have called."""
         if self.apply_day is None:
             return self.app_calls
-        return network.application_calls(self.all_apps, self.calls)
+        called = network.called_applicants(self.all_apps, self.events, self.app_calls)
+        return network.application_calls(called, self.calls)
 
     @cached_property
     def nb_repayments(self) -> DataFrame:
@@ -88,7 +93,7 @@ class Inputs:
     # earlier stages. Aliases and loans are read once and are not staged.
     STAGES = [
         "all_apps", "apps", "events", "repayments", "book",
-        "app_calls", "all_app_calls", "neighbours", "nb_repayments", "nb_apps",
+        "app_calls", "second_hop_calls", "neighbours", "nb_repayments", "nb_apps",
     ]
 
     def stage(self) -> "Inputs":
@@ -98,7 +103,7 @@ class Inputs:
         and a lost executor recomputes from the stages rather than the raw tables.
         """
         folder = run_folder(self.spark)
-        same = {"apps": "all_apps", "all_app_calls": "app_calls"} if self.apply_day is None else {}
+        same = {"apps": "all_apps", "second_hop_calls": "app_calls"} if self.apply_day is None else {}
         for name in self.STAGES:
             stored = getattr(self, same[name]) if name in same else store_stage(getattr(self, name), f"{folder}/{name}")
             setattr(self, name, stored)

@@ -11,7 +11,7 @@ from creditmesh.functions.codes import DEFAULT_AS_OF
 from creditmesh.operators import entities, network
 from creditmesh.plans import sql_fragments as _q
 from creditmesh.plans.context import Inputs
-from creditmesh.sources.stages import replace_table, table_path
+from creditmesh.sources.stages import replace_table
 
 APP_KEY = ["credit_id", "channel"]
 
@@ -129,7 +129,7 @@ def network_features(inp: Inputs) -> DataFrame:
         network.relative_approval_rate(apps, inp.nb_apps, rolling),
         prev_day,
         network.second_degree_max_overdue(
-            apps, inp.app_calls, inp.events, inp.repayments, all_app_calls=inp.all_app_calls
+            apps, inp.app_calls, inp.events, inp.repayments, second_hop_calls=inp.second_hop_calls
         ).withColumnRenamed(
             "value", "second_degree_max_overdue"
         ),
@@ -157,22 +157,18 @@ def application_network_features(
 def daily_application_features(
     spark: SparkSession, root: str, apply_day=None, as_of=DEFAULT_AS_OF, out: str | None = None
 ) -> DataFrame:
-    """Network feature rows for the applications of one day, written into that day's partition.
+    """Network feature rows for the applications of one day, published as that day's version.
 
-    Only the day's applications are the subjects; their neighbours, neighbour
-    applications and second hops still see every application. A rerun replaces the
-    day's partition and leaves the other days alone. Defaults to the latest
-    application day.
+    Defaults to the latest application day. Of the call log, the run stores only the calls
+    of the day's applicants and of the applicants they called. A rerun replaces the day,
+    also by no rows, and leaves the other days alone; ``read_days`` returns all days.
     """
     inp = Inputs(spark, root, as_of)
     if apply_day is None:
         apply_day = inp.all_apps.agg(F.max(F.to_date("apply_ts"))).first()[0]
     day_inp = Inputs(spark, root, as_of, apply_day=apply_day).stage()
     rows = network_features(day_inp).withColumn("apply_day", F.to_date("apply_ts"))
-    path = table_path(spark, "daily_application_features", out)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("apply_day").parquet(path)
-    stored = spark.read.schema(rows.schema).parquet(path)
-    return stored.where(F.col("apply_day") == F.lit(day_inp.apply_day))
+    return replace_table(rows, "daily_application_features", out, day=day_inp.apply_day)
 
 
 def black_neighbour_exposure(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

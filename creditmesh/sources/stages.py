@@ -93,6 +93,15 @@ def read_table(spark: SparkSession, name: str, root: str | None = None, before=N
     raise MissingStageError(f"no version of table {name} is for a day before {before}")
 
 
+def read_days(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
+    """A published table that has versions for single days: the last version of every day."""
+    last: dict = {}
+    for version in table_versions(spark, name, root):
+        last.setdefault(version.day, version)
+    schema = next(iter(last.values())).schema
+    return spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*[v.path for v in last.values()])
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> bool:
     """Append or overwrite Parquet at ``path``; an empty input leaves the target alone.
 

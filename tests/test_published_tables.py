@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from creditmesh.operators.training import ColumnClashError, row_changes
 from creditmesh.plans import entities, nightly, sql_features
 from creditmesh.plans.sql_features import LOAN, FeatureQuery
-from creditmesh.sources.stages import MissingStageError, read_table, replace_table, table_versions
+from creditmesh.sources.stages import MissingStageError, read_days, read_table, replace_table, table_versions
 
 DAY = datetime.date(2026, 7, 1)
 
@@ -41,6 +41,15 @@ def test_versions_by_day(spark, out_dir):
         read_table(spark, "t", out_dir, before=datetime.date(2020, 1, 1))
 
 
+def test_all_days_of_a_table_in_their_last_version(spark, out_dir):
+    yesterday = DAY - datetime.timedelta(days=1)
+    for n, day in ((2, yesterday), (5, DAY), (3, yesterday)):
+        replace_table(spark.range(n), "t", out_dir, day=day)
+    assert read_days(spark, "t", out_dir).count() == 8
+    replace_table(spark.range(0), "t", out_dir, day=DAY)  # a rerun that finds nothing empties the day
+    assert read_days(spark, "t", out_dir).count() == 3
+
+
 def test_row_changes_count_repeats_and_nulls(spark):
     old = [(1, "a"), (1, "a"), (2, None), (None, "2"), (3, "c")]
     new = [(1, "a"), (1, "a"), (1, "a"), (2, None), (3, "d"), (None, None)]

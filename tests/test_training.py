@@ -7,6 +7,7 @@ from creditmesh.operators import training, vendor
 from creditmesh.plans import network
 from creditmesh.plans import training as jobs
 from creditmesh.plans import vendor as vendor_jobs
+from creditmesh.plans.context import Inputs
 from creditmesh.sources.stages import (
     MissingStageError, read_stage, read_table, replace_table, write_json, write_parquet,
 )
@@ -92,6 +93,16 @@ def test_daily_features_equal_the_full_table(spark, sf001, out_dir):
     assert daily.exceptAll(want).isEmpty() and want.exceptAll(daily).isEmpty()
 
 
+def test_a_daily_run_stores_only_calls_that_its_features_need(spark, sf001):
+    day = spark.read.parquet(f"{sf001}/applications.parquet").agg(F.max(F.to_date("apply_ts"))).first()[0]
+    inp = Inputs(spark, sf001, apply_day=day)
+    called = inp.app_calls.select(F.col("phone").alias("mobile")).distinct()
+    needed = inp.events.join(called, "mobile").select("credit_id", "channel").distinct()
+    stored = inp.second_hop_calls.select("credit_id", "channel").distinct()
+    assert stored.exceptAll(needed).isEmpty()
+    assert inp.second_hop_calls.count() < Inputs(spark, sf001).app_calls.count() / 2
+
+
 def test_feature_materialization_runs_sql_and_replaces_folders(spark, sf001, out_dir):
     sql = (
         "SELECT channel, count(*) AS n, CAST(max(apply_ts) AS DATE) AS event_day FROM applications"
