@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROLES = ("system", "user", "assistant")
@@ -139,12 +139,20 @@ def parse_turns(text: str, model: RoleModel) -> list[tuple[str, str]]:
     return [t for t in joined if t[1]]
 
 
+def turn_text(rendered: Column) -> Column:
+    """The original text of a turn taken from a chat."""
+    return F.regexp_replace(rendered, r"<(\\*)\\\|", "<$1|")
+
+
 def format_transcripts(df: DataFrame, model: RoleModel, text: str = "text") -> DataFrame:
     """Add ``turns`` (role and text of each turn) and ``chat``, the turns in one rendering.
 
-    A turn is rendered as ``<|role|>``, its text and ``<|end|>``, each on its own line. A
-    null or blank transcript has no turns and an empty chat. Input columns of these names
-    are replaced.
+    A turn is rendered as ``<|role|>``, its text and ``<|end|>``, each on its own line. In
+    the chat, a backslash is put before the bar of every ``<|`` in a text, also where
+    backslashes stand in between already: no text can pass for a marker, and ``turn_text``
+    restores it. A null
+    or blank transcript has no turns and an empty chat. Input columns of these names are
+    replaced.
     """
 
     @F.pandas_udf("array<struct<role: string, text: string>>")
@@ -152,5 +160,9 @@ def format_transcripts(df: DataFrame, model: RoleModel, text: str = "text") -> D
         for texts in batches:
             yield pd.Series([[{"role": r, "text": t} for r, t in parse_turns(x or "", model)] for x in texts], dtype=object)
 
-    rendered = F.transform("turns", lambda t: F.concat(F.lit("<|"), t["role"], F.lit("|>\n"), t["text"], F.lit("\n<|end|>\n")))
+    def render(t: Column) -> Column:
+        text = F.regexp_replace(t["text"], r"<(\\*)\|", r"<$1\\|")
+        return F.concat(F.lit("<|"), t["role"], F.lit("|>\n"), text, F.lit("\n<|end|>\n"))
+
+    rendered = F.transform("turns", render)
     return df.withColumn("turns", turns(F.col(text))).withColumn("chat", F.array_join(rendered, ""))
