@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from creditmesh.functions.codes import DEFAULT_AS_OF
 from creditmesh.operators import entities, network
+from creditmesh.operators.own_history import own_history
 from creditmesh.plans import sql_fragments as _q
 from creditmesh.plans.context import Inputs
 from creditmesh.sources.stages import replace_table
@@ -171,6 +172,12 @@ def daily_application_features(
     return replace_table(rows, "daily_application_features", out, day=day_inp.apply_day)
 
 
+def applicant_own_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The applicant's own earlier applications and loans, as known when applying."""
+    inp = Inputs(spark, root, as_of)
+    return own_history(inp.events, inp.tables.loans, inp.tables.repay_history)
+
+
 def black_neighbour_exposure(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per application, distinct neighbour phones in the black and grey risk segments."""
     from creditmesh.operators.graph import risk_segments
@@ -358,6 +365,33 @@ shares AS (SELECT credit_id, channel, count(*) AS n, count(*) FILTER (worst > 7)
 SELECT a.credit_id, a.channel, CASE WHEN n >= 4 THEN {_q.ratio('bad', 'n', 2)} WHEN n >= 1 THEN 0.0 END AS overdue_rate_as_of
 FROM a LEFT JOIN shares USING (credit_id, channel)"""
 
+APPLICANT_OWN_HISTORY_SQL = _q.with_(_q.SNAP, _q.APPS) + f"""
+, ev AS (SELECT DISTINCT a.credit_id, a.channel, a.user_id, a.apply_ts, s.mobile
+  FROM apps a LEFT JOIN snap s ON s.user_id = a.user_id AND s.channel = a.channel),
+mine AS (
+  SELECT credit_id, channel, apply_ts AS t, user_id AS u, channel AS c FROM ev
+  UNION
+  SELECT e.credit_id, e.channel, e.apply_ts, o.user_id, o.channel FROM ev e JOIN ev o ON o.mobile = e.mobile
+  WHERE {_q.digits('e.mobile')}),
+past AS (
+  SELECT m.credit_id, m.channel, count(*) AS n, max(o.apply_ts) AS last
+  FROM mine m JOIN ev o ON o.user_id = m.u AND o.channel = m.c AND o.apply_ts < m.t GROUP BY ALL),
+borrowed AS (
+  SELECT m.credit_id, m.channel, CAST(m.t AS DATE) - 1 AS d, l.loan_id, l.amount
+  FROM mine m JOIN loans l ON l.user_id = m.u AND l.channel = m.c AND CAST(l.loan_ts AS DATE) < CAST(m.t AS DATE)),
+plans AS (
+  SELECT b.credit_id, b.channel, b.loan_id, h.plan_id, arg_max(h.status, h.dt) AS status, max(h.overdue_days) AS worst
+  FROM borrowed b JOIN repay_history h ON h.loan_id = b.loan_id AND h.dt <= b.d GROUP BY ALL),
+states AS (
+  SELECT credit_id, channel, loan_id, bool_or(status <> '002005002') AS is_open, max(worst) AS worst FROM plans GROUP BY ALL),
+debts AS (
+  SELECT credit_id, channel, count(*) AS loans, count(*) FILTER (is_open) AS open_loans,
+         sum(amount) FILTER (is_open) AS open_amount, max(worst) AS worst
+  FROM borrowed LEFT JOIN states USING (credit_id, channel, loan_id) GROUP BY ALL)
+SELECT e.credit_id, e.channel, coalesce(p.n, 0), date_diff('day', CAST(p.last AS DATE), CAST(e.apply_ts AS DATE)),
+  coalesce(d.loans, 0), coalesce(d.open_loans, 0), coalesce(d.open_amount, 0), d.worst
+FROM ev e LEFT JOIN past p USING (credit_id, channel) LEFT JOIN debts d USING (credit_id, channel)"""
+
 NEIGHBOUR_MAX_OVERDUE_SQL = _q.with_(*_NB_REPAY_BASE) + """
 SELECT k.credit_id, k.channel, max(CASE WHEN r.loan_id IS NOT NULL THEN greatest(r.overdue_days, 0) END) AS max_overdue
 FROM keys k

@@ -1,24 +1,21 @@
 """Streaming upsert of vendor replies: the latest delivery per vendor order.
 
-Replies land in a folder and are read as a stream. Each micro-batch is reduced to
-one row per (vendor, risk_id) - the delivery with the latest ``received_ts``,
-ties to the larger ``report_id``, plus the number of deliveries - and merged into
-the latest-report table. Replies without ``risk_id`` go to a quarantine folder.
-
-The table is kept as numbered versions: batch ``n`` reads the newest version
-below ``n``, merges, and writes version ``n``. A batch replayed after a failure
-rewrites its own version from the same input, so restarts never double a count.
-Readers take the newest version. The merge is order-independent (latest by time,
-counts summed), so deliveries may arrive in any order.
+Replies land in a folder and are read as a stream. The latest delivery of each (vendor,
+risk_id) - by ``received_ts``, ties to the larger ``report_id`` - and the number of
+deliveries are kept in the stream's state. Each micro-batch writes only the orders that it
+changed, to a folder of its own, so a batch replayed after a failure replaces its own rows.
+Readers take each order's row with the most deliveries, which is its newest. Deliveries may
+arrive in any order. Replies without ``risk_id`` go to a quarantine folder by a second stream.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from creditmesh.sources.stages import read_stage
+
 RISK_REPORT_SCHEMA = (
     "report_id bigint, vendor string, source string, channel string, user_id bigint, risk_id string,"
     " received_ts timestamp_ntz, body string"
@@ -36,37 +33,11 @@ def latest_per_order(rows: DataFrame) -> DataFrame:
     return agg.select(*KEY, "l.report_id", "l.user_id", "l.channel", "l.received_ts", "deliveries")
 
 
-def _versions(fs_path: str, spark: SparkSession) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(fs_path)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(path)]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
-
-
-def read_latest(spark: SparkSession, table_root: str, below: int | None = None) -> DataFrame | None:
-    """The newest version of the latest-report table (below ``below`` when given)."""
-    versions = [v for v in _versions(f"{table_root}/latest", spark) if below is None or v < below]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table_root}/latest/version={versions[-1]}").select(*LATEST_COLUMNS)
-
-
-def upsert_batch(batch: DataFrame, batch_id: int, table_root: str) -> None:
-    spark = batch.sparkSession
-    batch.persist()
-    try:
-        quarantine = batch.where(F.col("risk_id").isNull())
-        quarantine.write.mode("overwrite").parquet(f"{table_root}/quarantine/batch={batch_id}")
-        fresh = latest_per_order(batch.where(F.col("risk_id").isNotNull()).withColumn("deliveries", F.lit(1).cast("bigint")))
-        previous = read_latest(spark, table_root, below=batch_id)
-        merged = fresh if previous is None else latest_per_order(previous.unionByName(fresh))
-        merged.write.mode("overwrite").parquet(f"{table_root}/latest/version={batch_id}")
-    finally:
-        batch.unpersist()
+def read_latest(spark: SparkSession, table_root: str) -> DataFrame:
+    """The latest delivery of every order."""
+    changes = read_stage(spark, f"{table_root}/latest")
+    newest = changes.groupBy(*KEY).agg(F.max_by(F.struct(*LATEST_COLUMNS), "deliveries").alias("r"))
+    return newest.select("r.*")
 
 
 def start_report_upsert(
@@ -76,24 +47,21 @@ def start_report_upsert(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> StreamingQuery:
-    """Start the upsert stream from ``landing`` into the tables under ``table_root``."""
+) -> list[StreamingQuery]:
+    """Start the streams from ``landing`` into the tables under ``table_root``: orders and quarantine."""
     reader = spark.readStream.schema(RISK_REPORT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing)
-    writer = stream.writeStream.foreachBatch(lambda df, i: upsert_batch(df, i, table_root)).option(
-        "checkpointLocation", checkpoint
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
 
-__all__ = [
-    "LATEST_COLUMNS",
-    "RISK_REPORT_SCHEMA",
-    "latest_per_order",
-    "read_latest",
-    "start_report_upsert",
-    "upsert_batch",
-]
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{table_root}/latest/batch={batch_id}")
+
+    orders = stream.where(F.col("risk_id").isNotNull()).withColumn("deliveries", F.lit(1).cast("bigint"))
+    unnamed = stream.where(F.col("risk_id").isNull())
+    writers = {
+        "latest": latest_per_order(orders).writeStream.outputMode("update").foreachBatch(write_batch),
+        "quarantine": unnamed.writeStream.format("parquet").option("path", f"{table_root}/quarantine"),
+    }
+    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    return [w.option("checkpointLocation", f"{checkpoint}/{n}").trigger(**trigger).start() for n, w in writers.items()]
