@@ -77,7 +77,8 @@ def similar_fingerprints(fingerprints: DataFrame, fingerprint: str = "fingerprin
     index = fingerprints.select(fingerprint, F.explode(lists).alias("list")).select(
         "list.positions", "list.bytes", F.col(fingerprint).alias("a")
     )
-    met = index.join(index.withColumnRenamed("a", "b"), ["positions", "bytes"]).where("a < b")
+    # The estimated size of the lists is that of the fingerprints, many times too small to be broadcast by.
+    met = index.join(index.withColumnRenamed("a", "b").hint("merge"), ["positions", "bytes"]).where("a < b")
     differing = F.col("a").bitwiseXOR(F.col("b"))
     shared = sum((differing.bitwiseAND(F.lit(_mask([k]))) == 0).cast("int") for k in range(BYTES))
     return (

@@ -51,6 +51,13 @@ def test_index_finds_every_close_pair(spark):
         assert {tuple(r) for r in similar_fingerprints(df, max_bits=bits).collect()} == want
 
 
+def test_lists_are_not_broadcast(spark, out_dir, capsys):
+    spark.range(1000).withColumnRenamed("id", "fingerprint").write.parquet(f"{out_dir}/prints")
+    similar_fingerprints(spark.read.parquet(f"{out_dir}/prints")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain_and_ties(spark):
     chain = [(i, i + 1) for i in range(200)] + [(500, 501), (501, 500), (700, 700), (None, 3)]
     got = connected_components(spark.createDataFrame(chain, "a long, b long"), "a", "b").collect()
