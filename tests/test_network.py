@@ -101,3 +101,18 @@ def test_rolling_rate_uses_rows(spark):
     assert got[days[0]] == (0.5, 5000)
     assert got[days[29]] == (round(1 / 60, 4), 167)  # 30 rows still include the first
     assert got[days[30]] == (0.0, 0)  # the 31st row no longer does
+
+
+def test_networks_share_rare_phones_and_hubs(spark):
+    """Hubs pair no applications, yet every shared phone counts, also where all of them are hubs."""
+    nets = {1: "hijkx", 2: "hijky", 3: "hijkz", 4: "abcdh", 5: "abcdi", 6: "abhij", 7: "abhij", 8: "bchik"}
+    users = {n: n // 2 for n in nets}
+    rows = [(n, "c", phone) for n, phones in nets.items() for phone in phones]
+    neighbours = spark.createDataFrame(rows, "credit_id long, channel string, phone string")
+    apps = spark.createDataFrame([(n, "c", u) for n, u in users.items()], "credit_id long, channel string, user_id long")
+    want = {k: {(a, b, n) for a in nets for b in nets if a < b and users[a] != users[b]
+                and (n := len(set(nets[a]) & set(nets[b]))) >= k} for k in (1, 3, 4)}
+    for k in want:
+        for common in (1, 3, 100):
+            got = network.shared_neighbour_pairs(neighbours, apps, k, common).collect()
+            assert len(got) == len(want[k]) and {(r.credit_id_a, r.credit_id_b, r.shared) for r in got} == want[k]
