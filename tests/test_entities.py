@@ -99,3 +99,14 @@ def test_consolidate_slots_latest_present(spark):
     (r,) = cleaning.consolidate_contact_slots(slots).collect()
     assert (r.phone1, r.phone2, r.phone3, r.phone4, r.phone5) == (" 1", "2", None, "z", "c")
     assert r.updated_ts == T(2026, 2, 1)
+
+
+def test_neighbours_loans_are_not_gathered_again(spark, capsys):
+    """An application may reach very many loans, so the joined rows pass on as they come."""
+    near = spark.createDataFrame([(1, "c", "0"), (2, "c", "0")], "credit_id long, channel string, phone string")
+    loan = "mobile string, loan_id long, user_id long, channel string, created_ts timestamp_ntz, overdue_days int"
+    loans = spark.createDataFrame([("0", 5, 7, "d", None, 3), ("0", 5, 7, "d", None, 3), ("0", 6, 8, "d", None, None)], loan)
+    found = entities.neighbour_repayments(near, loans)
+    assert sorted((r.credit_id, r.loan_id) for r in found.collect()) == [(1, 5), (1, 6), (2, 5), (2, 6)]
+    found.explain()
+    assert "keys=[credit_id" not in capsys.readouterr().out
