@@ -110,3 +110,13 @@ def test_neighbours_loans_are_not_gathered_again(spark, capsys):
     assert sorted((r.credit_id, r.loan_id) for r in found.collect()) == [(1, 5), (1, 6), (2, 5), (2, 6)]
     found.explain()
     assert "keys=[credit_id" not in capsys.readouterr().out
+
+
+def test_neighbours_applications_are_not_gathered_again(spark, capsys):
+    near = spark.createDataFrame([(1, "c", "0"), (2, "c", "0")], "credit_id long, channel string, phone string")
+    event = "mobile string, credit_id long, channel string, user_id long, apply_ts timestamp_ntz, approved int"
+    events = spark.createDataFrame([("0", 5, "d", 7, None, 1), ("0", 5, "d", 7, None, 1), ("0", 6, "d", 8, None, 0)], event)
+    found = entities.neighbour_applications(near, events)
+    assert sorted((r.credit_id, r.nb_credit_id) for r in found.collect()) == [(1, 5), (1, 6), (2, 5), (2, 6)]
+    found.explain()
+    assert "keys=[credit_id" not in capsys.readouterr().out
