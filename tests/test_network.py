@@ -116,3 +116,13 @@ def test_networks_share_rare_phones_and_hubs(spark):
         for common in (1, 3, 100):
             got = network.shared_neighbour_pairs(neighbours, apps, k, common).collect()
             assert len(got) == len(want[k]) and {(r.credit_id_a, r.credit_id_b, r.shared) for r in got} == want[k]
+
+
+def test_few_loans_of_a_shared_phone_decide_the_worst_overdue(spark):
+    day = T(2026, 1, 1)
+    loans = [("0", i, day + dt.timedelta(i // 2), (i * 37) % 50) for i in range(200)] + [("1", 900, day, -2), (None, 901, day, 9)]
+    df = spark.createDataFrame(loans, "mobile string, loan_id long, created_ts timestamp_ntz, overdue_days int")
+    kept = [tuple(r) for r in network.rising_overdue(df).collect()]
+    assert len(kept) < 10 and ("1", 900, day, -2) in kept
+    for t in (day + dt.timedelta(n) for n in range(100)):
+        assert max(o for m, _, c, o in kept if m == "0" and c <= t) == max(o for m, _, c, o in loans if m == "0" and c <= t)
