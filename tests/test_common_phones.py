@@ -34,6 +34,11 @@ def test_borrowers(inputs):
     assert same(network.neighbour_max_overdue(inputs.apps, inputs.few_worst), network.neighbour_max_overdue(inputs.apps, inputs.nb_repayments))
 
 
+def test_borrowers_as_of(inputs):
+    args = inputs.apps, inputs.neighbours, inputs.loans, inputs.tables.repay_history
+    assert same(network.neighbour_overdue_rate_as_of(*args, common=1), network.neighbour_overdue_rate_as_of(*args, common=10**6))
+
+
 def test_common_phones_are_not_joined(inputs):
     common = {r.phone for r in inputs.common_phones.collect()}
     for rows in (inputs.few_apps, inputs.few_repayments):
