@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 from creditmesh.operators import network
 
@@ -126,3 +127,21 @@ def test_few_loans_of_a_shared_phone_decide_the_worst_overdue(spark):
     assert len(kept) < 10 and ("1", 900, day, -2) in kept
     for t in (day + dt.timedelta(n) for n in range(100)):
         assert max(o for m, _, c, o in kept if m == "0" and c <= t) == max(o for m, _, c, o in loans if m == "0" and c <= t)
+
+
+def test_phones_of_many_applications_count_as_others(spark):
+    """The strongest contacts are the same whether shared phones are expanded or summed by mix."""
+    rng = random.Random(5)
+    phones = [f"p{i:02}" for i in range(30)]
+    app_rows = [(i, "qc", i, 1000 + i, t0) for i in range(60)]
+    mobile = {i: phones[0] if i % 3 == 0 else phones[1] if i % 3 == 1 else phones[i % 30] for i in range(60)}
+    c = calls(spark, [(1000 + i, rng.choice(phones), "out", t0) for i in range(60) for _ in range(6)], app_rows)
+    events = spark.createDataFrame([(i, "qc", m, i % 4 > 0) for i, m in mobile.items()], "credit_id long, channel string, mobile string, ok boolean")
+    events = events.selectExpr("credit_id", "channel", "mobile", "int(ok) approved")
+    repayments = spark.createDataFrame([(p, i) for i, p in enumerate(phones)], "mobile string, overdue_days int")
+    a = apps(spark, app_rows)
+    for k in (1, 3):
+        got = [
+            sorted(map(tuple, network.second_degree_max_overdue(a, c, events, repayments, k, common=n).collect())) for n in (1, 15, 10**6)
+        ]
+        assert got[0] == got[1] == got[2] and len({value for *_, value in got[0]}) > 3
