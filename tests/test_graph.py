@@ -129,3 +129,10 @@ def test_top_ranks_per_segment(spark, sf001):
     assert got.keys() == want.keys()
     for segment, found in got.items():
         assert found == pytest.approx([-rank for rank, _ in sorted(want[segment])[:3]], rel=1e-6)
+
+
+def test_pagerank_with_a_hub_takes_few_rounds(spark):
+    phones = [f"1380000{i:04d}" for i in range(40)]
+    edges = [(p, "hub") for p in phones] + [("hub", p) for p in phones] + [(phones[0], phones[1])]
+    got = {r.phone: r["rank"] for r in graph.pagerank(spark.createDataFrame(edges, "src string, dst string"), max_iter=25).collect()}
+    assert got == pytest.approx(plain_pagerank(edges), rel=1e-4)
