@@ -145,3 +145,19 @@ def test_phones_of_many_applications_count_as_others(spark):
             sorted(map(tuple, network.second_degree_max_overdue(a, c, events, repayments, k, common=n).collect())) for n in (1, 15, 10**6)
         ]
         assert got[0] == got[1] == got[2] and len({value for *_, value in got[0]}) > 3
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_networks_are_gathered_once_for_their_aliases(spark):
+    from creditmesh.operators import entities
+
+    apps = spark.createDataFrame([(1, "qc", 7)], "credit_id long, channel string, user_id long")
+    partners = spark.createDataFrame([(1, "qc", "13000000001"), (1, "qc", "2")], "credit_id long, channel string, phone string")
+    book = spark.createDataFrame([(7, "qc", "13000000002")], "user_id long, channel string, phone string")
+    aliases = spark.createDataFrame([("13000000001", ["13000000002", "3"]), ("2", ["4"])], "mobile string, aliases array<string>")
+    found = entities.application_neighbours(apps, partners, book, aliases)
+    assert sorted(r.phone for r in found.collect()) == ["13000000001", "13000000002", "2", "3"]
+    assert _plan(found).count("Aggregate [") == 2
