@@ -161,3 +161,17 @@ def test_networks_are_gathered_once_for_their_aliases(spark):
     found = entities.application_neighbours(apps, partners, book, aliases)
     assert sorted(r.phone for r in found.collect()) == ["13000000001", "13000000002", "2", "3"]
     assert _plan(found).count("Aggregate [") == 2
+
+
+def test_overlap_joins_only_loans_that_raise_the_worst_overdue(spark):
+    from creditmesh.operators import network
+
+    keys = "credit_id long, channel string"
+    apps = spark.sql("SELECT 1L AS credit_id, 'qc' AS channel, 7L AS user_id, TIMESTAMP_NTZ '2026-05-03 00:00:00' AS apply_ts")
+    calls = spark.createDataFrame([(1, "qc", "unknown")], f"{keys}, phone string")
+    book = spark.createDataFrame([(7, "qc", "unknown")], "user_id long, channel string, phone string")
+    loans = spark.sql("""SELECT id AS loan_id, 'unknown' AS mobile, CAST(10 - id AS INT) AS overdue_days,
+        TIMESTAMP_NTZ '2026-05-01 00:00:00' + make_dt_interval(0, CAST(id AS INT)) AS created_ts FROM range(9)""")
+    found = network.overlap_max_overdue(apps, calls, book, loans)
+    assert [r.overlap_max_overdue for r in found.collect()] == [10]
+    assert network.rising_overdue(loans).count() == 1 and "Window [" in _plan(found)
