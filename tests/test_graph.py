@@ -136,3 +136,9 @@ def test_pagerank_with_a_hub_takes_few_rounds(spark):
     edges = [(p, "hub") for p in phones] + [("hub", p) for p in phones] + [(phones[0], phones[1])]
     got = {r.phone: r["rank"] for r in graph.pagerank(spark.createDataFrame(edges, "src string, dst string"), max_iter=25).collect()}
     assert got == pytest.approx(plain_pagerank(edges), rel=1e-4)
+
+
+def test_component_of_the_hub_needs_no_coloring(spark):
+    edges = spark.createDataFrame([("b", "c"), ("c", "d"), ("d", "b"), ("c", "a"), ("a", "c")], "src string, dst string")
+    got = graph.strong_components(edges, max_rounds=0).collect()
+    assert sorted(tuple(r) for r in got) == [(p, "a", 4) for p in "abcd"]
