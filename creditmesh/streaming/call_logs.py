@@ -51,16 +51,19 @@ def _existing_keys(spark: SparkSession, target: str, since: _dt.date) -> DataFra
 
 
 def dedup_batch(batch: DataFrame, target: str, lateness_days: int) -> DataFrame:
-    """The rows of one micro-batch that the cleaned table does not hold yet."""
-    keyed = batch.withColumn("row_key", row_key())
-    first = keyed.groupBy("row_key").agg(F.min_by(F.struct(*RAW_KEY_COLUMNS, "dt"), F.col("dt")).alias("r"))
-    rows = first.select("row_key", "r.*")
-    lo = rows.agg(F.min("dt")).first()[0]
+    """The rows of one micro-batch that the cleaned table does not hold yet.
+
+    The batch is shuffled once, by the bytes of the row key: copies meet each other and the
+    stored keys there.
+    """
+    keyed = batch.withColumn("key", F.unhex(row_key())).repartition("key")
+    rows = keyed.groupBy("key", *RAW_KEY_COLUMNS).agg(F.min("dt").alias("dt"))
+    lo = batch.agg(F.min("dt")).first()[0]
     if lo is not None:
         existing = _existing_keys(batch.sparkSession, target, lo - _dt.timedelta(days=lateness_days))
         if existing is not None:
-            rows = rows.join(existing, "row_key", "left_anti")
-    return rows.select("row_key", *cleaned_call_columns())
+            rows = rows.join(existing.select(F.unhex("row_key").alias("key")), "key", "left_anti")
+    return rows.select(F.lower(F.hex("key")).alias("row_key"), *cleaned_call_columns())
 
 
 def start_call_log_ingest(
@@ -81,9 +84,7 @@ def start_call_log_ingest(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            new_rows = dedup_batch(batch, target, lateness_days)
-            if not new_rows.isEmpty():
-                new_rows.write.mode("append").partitionBy("dt").parquet(target)
+            dedup_batch(batch, target, lateness_days).write.mode("append").partitionBy("dt").parquet(target)
         finally:
             batch.unpersist()
 

@@ -36,3 +36,16 @@ def test_redelivered_calls_are_kept_once(spark, out_dir):
         call_logs.start_call_log_ingest(spark, f"{out_dir}/landing/*", f"{out_dir}/calls", f"{out_dir}/state").awaitTermination()
     got = call_logs.read_cleaned(spark, f"{out_dir}/calls").collect()
     assert sorted((r.dt, r.duration_s) for r in got) == [(first, 5), (second, None)]
+
+
+def test_a_batch_is_gathered_only_once(spark, out_dir):
+    # A made-up call, delivered twice.
+    call = (1, "qc", "13000000001", "13000000002", "012001001", "2026-05-01 10:00:00", "5", datetime.date(2026, 5, 1))
+    batch = spark.createDataFrame([call, call], call_logs.CALL_LOG_SCHEMA)
+    spark.sparkContext.setJobGroup(out_dir, "look up the first day of a batch")
+    rows = call_logs.dedup_batch(batch, f"{out_dir}/calls", 30)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(out_dir) for s in tracker.getJobInfo(job).stageIds}
+    spark.sparkContext.setJobGroup("", "")
+    assert len(stages) <= 3
+    assert rows.count() == 1
