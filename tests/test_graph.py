@@ -142,3 +142,11 @@ def test_component_of_the_hub_needs_no_coloring(spark):
     edges = spark.createDataFrame([("b", "c"), ("c", "d"), ("d", "b"), ("c", "a"), ("a", "c")], "src string, dst string")
     got = graph.strong_components(edges, max_rounds=0).collect()
     assert sorted(tuple(r) for r in got) == [(p, "a", 4) for p in "abcd"]
+
+
+def test_pagerank_rounds_move_numbers_not_phones(spark, monkeypatch):
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("c", "d")], "src string, dst string")
+    kept, persist = [], type(edges).persist
+    monkeypatch.setattr(type(edges), "persist", lambda df, *level: kept.append(df.dtypes) or persist(df, *level))
+    assert {r.phone for r in graph.pagerank(edges).collect()} == set("abcd")
+    assert kept and all(kind != "string" for columns in kept for _, kind in columns)
